@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from groundwatch.functions import exact, round_half_up
 
-_BY_DATE = Window.partitionBy("point_name").orderBy("obs_date")
-_UP_TO_ROW = _BY_DATE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _by_date():
+    return Window.partitionBy("point_name").orderBy("obs_date")
+
+
+def _up_to_row():
+    return _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _named(history: DataFrame) -> DataFrame:
@@ -34,9 +38,9 @@ def rebuild_cumulative(history: DataFrame, floor_mm: float = 0.1) -> DataFrame:
         .select(
             "point_name",
             "obs_date",
-            F.row_number().over(_BY_DATE).cast("int").alias("period"),
+            F.row_number().over(_by_date()).cast("int").alias("period"),
             round_half_up(F.col("_rate"), 2).alias("settlement_rate"),
-            round_half_up(F.sum("_rate").over(_UP_TO_ROW), 2).alias("cumulative_settlement"),
+            round_half_up(F.sum("_rate").over(_up_to_row()), 2).alias("cumulative_settlement"),
         )
     )
 
@@ -46,7 +50,7 @@ def cumulative_drift(history: DataFrame) -> DataFrame:
     rate = F.coalesce(exact(F.col("settlement_rate")), F.lit(0).cast("decimal(28,10)"))
     return (
         _named(history)
-        .select("point_name", "obs_date", "cumulative_settlement", F.sum(rate).over(_UP_TO_ROW).alias("_sum"))
+        .select("point_name", "obs_date", "cumulative_settlement", F.sum(rate).over(_up_to_row()).alias("_sum"))
         .select(
             "point_name",
             "obs_date",
@@ -64,8 +68,8 @@ def settlement_rebounds(history: DataFrame) -> DataFrame:
         "point_name",
         "obs_date",
         "cumulative_settlement",
-        F.lag("obs_date").over(_BY_DATE).alias("previous_date"),
-        F.lag("cumulative_settlement").over(_BY_DATE).alias("previous_cumulative"),
+        F.lag("obs_date").over(_by_date()).alias("previous_date"),
+        F.lag("cumulative_settlement").over(_by_date()).alias("previous_cumulative"),
     )
     return prev.filter(F.col("cumulative_settlement") < F.col("previous_cumulative")).select(
         "point_name",
@@ -80,7 +84,7 @@ def settlement_rebounds(history: DataFrame) -> DataFrame:
 def period_continuity(history: DataFrame) -> DataFrame:
     """Readings whose period is null or not their position (1, 2, 3, ...) in date order."""
     numbered = _named(history).select(
-        "point_name", "obs_date", "period", F.row_number().over(_BY_DATE).cast("int").alias("expected_period")
+        "point_name", "obs_date", "period", F.row_number().over(_by_date()).cast("int").alias("expected_period")
     )
     return numbered.filter(F.col("period").isNull() | (F.col("period") != F.col("expected_period")))
 
@@ -88,7 +92,7 @@ def period_continuity(history: DataFrame) -> DataFrame:
 def reading_gaps(history: DataFrame, max_gap_days: int = 45) -> DataFrame:
     """Consecutive reading dates of a point more than ``max_gap_days`` apart."""
     dated = _named(history).filter(F.col("obs_date").isNotNull()).select(
-        "point_name", F.col("obs_date").alias("gap_end"), F.lag("obs_date").over(_BY_DATE).alias("gap_start")
+        "point_name", F.col("obs_date").alias("gap_end"), F.lag("obs_date").over(_by_date()).alias("gap_start")
     )
     return (
         dated.filter(F.col("gap_start").isNotNull())

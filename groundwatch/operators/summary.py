@@ -210,11 +210,28 @@ def settlement_quantiles(history: DataFrame, probabilities=(0.5, 0.9, 0.95, 0.99
     return grid.select("q", F.element_at(qs, F.col("i") + 1).alias("value")).orderBy("q")
 
 
-def monthly_active_points(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct points read per calendar month (HyperLogLog++ per task, merged)."""
+def monthly_active_points(history: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Approximate distinct points read per calendar month.
+
+    Each task keeps a HyperLogLog++ sketch per month and the sketches are
+    merged, so no set of names is ever shuffled.  Months whose estimate is
+    below ``exact_below`` are recounted exactly (a distinct count over those
+    months only), which makes small counts exact; larger months keep the
+    estimate (relative error about ``rsd``).
+    """
+    named = history.filter(F.col("point_name").isNotNull() & F.col("obs_date").isNotNull()).select(
+        F.date_format("obs_date", "yyyy-MM").alias("month"), "point_name"
+    )
+    estimate = named.groupBy("month").agg(F.approx_count_distinct("point_name", rsd).alias("_estimate"))
+    # One row per calendar month: bounded by the date range, not by the data volume.
+    small = estimate.filter(F.col("_estimate") < F.lit(exact_below)).select("month")
+    exact_counts = (
+        named.join(F.broadcast(small), "month", "left_semi")
+        .groupBy("month")
+        .agg(F.count_distinct("point_name").alias("_exact"))
+    )
     return (
-        history.filter(F.col("point_name").isNotNull() & F.col("obs_date").isNotNull())
-        .groupBy(F.date_format("obs_date", "yyyy-MM").alias("month"))
-        .agg(F.approx_count_distinct("point_name", rsd).alias("active_points"))
+        estimate.join(exact_counts, "month", "left")
+        .select("month", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("active_points"))
         .orderBy("month")
     )
