@@ -24,11 +24,12 @@ def strip_space(cell: Column) -> Column:
 def normalize_key(cell: Column) -> Column:
     """Normalise a point key: strip edge white space; null, tokens and blanks become null.
 
+    The token test applies after stripping, so a padded ' nan ' is missing too.
     Case, inner spaces and other characters are kept, so the result is stable:
     normalising a normalised key changes nothing.
     """
     stripped = strip_space(cell)
-    return F.when(is_missing_token(cell) | (F.length(stripped) == 0), F.lit(None).cast("string")).otherwise(stripped)
+    return F.when(is_missing_token(stripped), F.lit(None).cast("string")).otherwise(stripped)
 
 
 def two_decimal_text(value: Column) -> Column:
