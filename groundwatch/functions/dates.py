@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from groundwatch.functions.text import strip_space
 
-# Accepted forms: yyyy-MM-dd; yyyy-MM-dd then a space or 'T' and HH:mm or HH:mm:ss;
-# and yyyy/M/d with one- or two-digit month and day.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
-_SLASH_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-
-
-def _ymd(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i) for i in (1, 2, 3)]
-    return F.when(text.rlike(pattern), F.try_to_date(F.concat_ws("-", *parts), "yyyy-M-d"))
+# Accepted forms, as one pattern: yyyy-MM-dd, optionally followed by a space or 'T'
+# and HH:mm or HH:mm:ss; or yyyy/M/d with one- or two-digit month and day.
+_DATE_FORMS = (
+    r"^([0-9]{4})(?:-([0-9]{2})-([0-9]{2})(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+    r"|/([0-9]{1,2})/([0-9]{1,2}))$"
+)
+# Rewrites any accepted form to year-month-day (the unused alternative's groups are empty).
+_AS_YMD = "$1-$2$4-$3$5"
 
 
 def parse_obs_date(cell: Column) -> Column:
     """Parse a delivered date cell to a date, discarding any time of day.
 
     Impossible dates (2024-02-30), other forms (2024.01.05, 'yesterday'),
-    missing tokens and null all give null.
+    missing tokens and null all give null.  One pattern match and one rewrite
+    per cell; the calendar check is Spark's own date parser.
     """
     text = strip_space(cell)
-    return F.coalesce(_ymd(text, _ISO_DATE), _ymd(text, _ISO_DATE_TIME), _ymd(text, _SLASH_DATE))
+    return F.when(text.rlike(_DATE_FORMS), F.try_to_date(F.regexp_replace(text, _DATE_FORMS, _AS_YMD), "yyyy-M-d"))

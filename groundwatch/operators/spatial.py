@@ -15,7 +15,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundwatch.functions.geodesy import distance_from_ecef, ecef
+from groundwatch.functions.geodesy import WGS84_A, WGS84_F, ecef, ellipsoid_normal, with_geodesic_distance
 
 # Smallest cube side in metres, so that a radius of 0 still buckets points.
 MIN_CELL_M = 1.0
@@ -35,14 +35,32 @@ def geometry_column():
 
 
 def with_ecef(df: DataFrame, lon: str = "x_coord", lat: str = "y_coord", prefix: str = "_") -> DataFrame:
-    """Add Earth-centred coordinates; rows without both coordinates are removed."""
+    """Add Earth-centred coordinates and the ellipsoid normal; rows lacking a coordinate are removed.
+
+    Computed once per point, so a pair only needs arithmetic on these columns.
+    """
     x, y, z = ecef(F.col(lon), F.col(lat))
-    return (
-        df.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull() & ~F.isnan(lon) & ~F.isnan(lat))
-        .withColumn(f"{prefix}x", x)
-        .withColumn(f"{prefix}y", y)
-        .withColumn(f"{prefix}z", z)
-    )
+    nx, ny, nz = ellipsoid_normal(F.col(lon), F.col(lat))
+    out = df.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull() & ~F.isnan(lon) & ~F.isnan(lat))
+    for name, col in zip(("x", "y", "z", "nx", "ny", "nz"), (x, y, z, nx, ny, nz)):
+        out = out.withColumn(f"{prefix}{name}", col)
+    return out
+
+
+# Smallest radius of curvature of WGS84 (on the meridian at the equator), in metres.
+_MIN_RADIUS = WGS84_A * (1 - WGS84_F) ** 2
+# Distances may be decided within this tolerance of the bound (metres).
+BOUND_TOLERANCE_M = 1e-3
+
+
+def chord_decides(r: float) -> bool:
+    """Whether the chord alone decides 'within r' up to the bound tolerance.
+
+    The arc exceeds its chord by less than r^3 / (20 R^2) (R the smallest radius
+    of curvature), so for radii up to about 9 km a pair with chord <= r is
+    within r + 1 mm, and a pair within r always has chord <= r.
+    """
+    return r**3 / (20 * _MIN_RADIUS**2) <= BOUND_TOLERANCE_M
 
 
 def radius_pairs(anchors: DataFrame, candidates: DataFrame, distance_m: float = 500.0) -> DataFrame:
@@ -59,41 +77,46 @@ def radius_pairs(anchors: DataFrame, candidates: DataFrame, distance_m: float =
     c = with_ecef(candidates.select("point_name", "x_coord", "y_coord", *extra), prefix="c_")
     c = c.select(
         F.col("point_name").alias("nearby_point"),
-        F.col("y_coord").alias("c_lat"),
         "c_x",
         "c_y",
         "c_z",
+        "c_nx",
+        "c_ny",
+        "c_nz",
         *extra,
         *[F.floor(F.col(f"c_{k}") / F.lit(cell)).alias(f"cell_{k}") for k in "xyz"],
     )
     neighbours = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
     a = a.select(
         "point_name",
-        F.col("y_coord").alias("a_lat"),
         "a_x",
         "a_y",
         "a_z",
+        "a_nx",
+        "a_ny",
+        "a_nz",
         F.explode(neighbours).alias("_o"),
     ).select(
         "point_name",
-        "a_lat",
         "a_x",
         "a_y",
         "a_z",
+        "a_nx",
+        "a_ny",
+        "a_nz",
         (F.floor(F.col("a_x") / F.lit(cell)) + F.col("_o.dx")).alias("cell_x"),
         (F.floor(F.col("a_y") / F.lit(cell)) + F.col("_o.dy")).alias("cell_y"),
         (F.floor(F.col("a_z") / F.lit(cell)) + F.col("_o.dz")).alias("cell_z"),
     )
     dx, dy, dz = F.col("c_x") - F.col("a_x"), F.col("c_y") - F.col("a_y"), F.col("c_z") - F.col("a_z")
-    chord_ok = dx * dx + dy * dy + dz * dz <= F.lit(r * r)
-    joined = a.join(c, ["cell_x", "cell_y", "cell_z"]).filter((F.col("point_name") != F.col("nearby_point")) & chord_ok)
-    dist = distance_from_ecef(
-        F.col("a_x"), F.col("a_y"), F.col("a_z"), F.col("a_lat"), F.col("c_x"), F.col("c_y"), F.col("c_z"), F.col("c_lat")
-    )
-    return (
-        joined.select("point_name", "nearby_point", dist.alias("distance_m"), *extra)
-        .filter(F.col("distance_m") <= F.lit(r))
+    chord2 = dx * dx + dy * dy + dz * dz
+    joined = a.join(c, ["cell_x", "cell_y", "cell_z"]).filter(
+        (F.col("point_name") != F.col("nearby_point")) & (chord2 <= F.lit(r * r))
     )
+    measured = with_geodesic_distance(joined, "a_", "c_")
+    if not chord_decides(r):
+        measured = measured.filter(F.col("distance_m") <= F.lit(r))
+    return measured.select("point_name", "nearby_point", "distance_m", *extra)
 
 
 def nearby_pairs(points: DataFrame, distance_m: float = 500.0) -> DataFrame:
@@ -139,13 +162,11 @@ def point_spacing(points: DataFrame) -> DataFrame:
         F.lead("x_coord").over(w).alias("_nx"),
         F.lead("y_coord").over(w).alias("_ny"),
     ).filter(F.col("next_point").isNotNull())
-    x1, y1, z1 = ecef(F.col("x_coord"), F.col("y_coord"))
-    x2, y2, z2 = ecef(F.col("_nx"), F.col("_ny"))
-    staged = nxt.select(
-        "road_id", "point_name", "next_point", "y_coord", "_ny",
-        x1.alias("_x1"), y1.alias("_y1"), z1.alias("_z1"), x2.alias("_x2"), y2.alias("_y2"), z2.alias("_z2"),
-    )
-    dist = distance_from_ecef(
-        F.col("_x1"), F.col("_y1"), F.col("_z1"), F.col("y_coord"), F.col("_x2"), F.col("_y2"), F.col("_z2"), F.col("_ny")
-    )
-    return staged.select("road_id", "point_name", "next_point", dist.alias("distance_m"))
+    framed = nxt
+    for prefix, lon, lat in (("p_", "x_coord", "y_coord"), ("q_", "_nx", "_ny")):
+        framed = framed.select(
+            "*",
+            *[v.alias(f"{prefix}{k}") for k, v in zip(("x", "y", "z"), ecef(F.col(lon), F.col(lat)))],
+            *[v.alias(f"{prefix}{k}") for k, v in zip(("nx", "ny", "nz"), ellipsoid_normal(F.col(lon), F.col(lat)))],
+        )
+    return with_geodesic_distance(framed, "p_", "q_").select("road_id", "point_name", "next_point", "distance_m")
