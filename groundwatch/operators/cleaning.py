@@ -20,10 +20,47 @@ from groundwatch.schemas import INPUT_ORDER, LINEAGE_FIELDS, POINT_FIELDS, READI
 
 @dataclass
 class Cleaned:
-    """Cleaned rows and the one-row notes of what cleaning did."""
+    """A delivered feed tagged row by row, from which cleaned rows and notes derive.
 
-    rows: DataFrame
-    notes: DataFrame
+    ``tagged`` holds every delivered row after the row-wise steps, with ``_usable``
+    (kept for keep-last) and the flags that count as blank or dropped.  Call
+    :meth:`materialize` when both rows and notes are needed: the tagged rows are
+    then checkpointed once and both read that copy instead of parsing twice.
+    """
+
+    tagged: DataFrame
+    keys: list[str]
+    order: list
+    dataset: str
+
+    @property
+    def rows(self) -> DataFrame:
+        """The cleaned rows: the last usable row per key in input order."""
+        usable = self.tagged.filter("_usable").drop("_blank", "_dropped", "_usable")
+        return keep_last(usable, self.keys, self.order)
+
+    @property
+    def notes(self) -> DataFrame:
+        """One row of counts: input, blank keys, dropped, deduplicated and output rows."""
+        counts = self.tagged.agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if("_blank").alias("blank_key_rows"),
+            F.count_if("_dropped").alias("dropped_rows"),
+            F.count_if("_usable").alias("usable_rows"),
+        )
+        output_rows = self.rows.select(F.count(F.lit(1))).scalar()
+        return counts.select(
+            F.lit(self.dataset).alias("dataset"),
+            "input_rows",
+            "blank_key_rows",
+            "dropped_rows",
+            (F.col("usable_rows") - output_rows).alias("deduped_rows"),
+            output_rows.alias("output_rows"),
+        )
+
+    def materialize(self) -> "Cleaned":
+        """The same cleaning over a reliable checkpoint of the tagged rows."""
+        return Cleaned(self.tagged.checkpoint(), self.keys, self.order, self.dataset)
 
 
 def require_columns(df: DataFrame, required: list[str], dataset: str) -> None:
@@ -98,42 +135,26 @@ def clean_points(feed: DataFrame, order: list[str] | list[Column] | None = None)
     Columns other than the six (and the input order) are carried along.
     """
     require_columns(feed, POINT_FIELDS, "points")
-    order = order or INPUT_ORDER
     keyed = feed.withColumn("point_name", normalize_key(F.col("point_name")))
     blank = F.col("point_name").isNull()
     no_coord = is_missing_token(F.col("x_coord")) | is_missing_token(F.col("y_coord"))
-    tagged = keyed.withColumn("_blank", blank).withColumn("_usable", ~blank & ~no_coord)
-    usable = (
-        tagged.filter("_usable")
-        .drop("_blank", "_usable")
+    tagged = (
+        keyed.withColumn("_blank", blank)
+        .withColumn("_dropped", blank | no_coord)
+        .withColumn("_usable", ~blank & ~no_coord)
         .withColumn("x_coord", parse_number(F.col("x_coord")))
         .withColumn("y_coord", parse_number(F.col("y_coord")))
         .withColumn("h_initial", parse_number(F.col("h_initial")))
     )
-    rows = keep_last(usable, ["point_name"], order)
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if("_blank").alias("blank_key_rows"),
-        F.count_if(~F.col("_usable")).alias("dropped_rows"),
-        F.count_if("_usable").alias("usable_rows"),
-    )
-    output_rows = rows.select(F.count(F.lit(1))).scalar()
-    notes = counts.select(
-        F.lit("point_feed").alias("dataset"),
-        "input_rows",
-        "blank_key_rows",
-        "dropped_rows",
-        (F.col("usable_rows") - output_rows).alias("deduped_rows"),
-        output_rows.alias("output_rows"),
-    )
-    return Cleaned(rows, notes)
+    return Cleaned(tagged, ["point_name"], order or INPUT_ORDER, "point_feed")
 
 
 def prepare_readings(feed: DataFrame) -> DataFrame:
     """Row-wise part of reading cleaning: normalised key, parsed date and numbers.
 
-    Adds ``_blank`` (null key) and ``_bad_date`` (non-blank row whose date does
-    not parse).  Nothing is removed, so it also serves streaming and profiling.
+    Adds ``_blank`` (null key), ``_bad_date`` (non-blank row whose date does not
+    parse) and ``_usable`` (neither).  Nothing is removed, so it also serves
+    streaming and profiling.
     """
     require_columns(feed, READING_FIELDS, "observations")
     key = normalize_key(F.col("point_name"))
@@ -145,6 +166,7 @@ def prepare_readings(feed: DataFrame) -> DataFrame:
         .withColumn("cumulative_settlement", parse_number(F.col("cumulative_settlement")))
         .withColumn("_blank", F.col("point_name").isNull())
         .withColumn("_bad_date", F.col("point_name").isNotNull() & F.col("obs_date").isNull())
+        .withColumn("_usable", ~F.col("_blank") & ~F.col("_bad_date"))
     )
 
 
@@ -158,31 +180,13 @@ def clean_observations(feed: DataFrame, order: list[str] | list[Column] | None =
     lineage columns are carried along.  ``within`` adds grouping columns, such as
     ``batch_id`` to clean each delivered file on its own.
     """
-    order = order or INPUT_ORDER
-    tagged = prepare_readings(feed)
-    usable = tagged.filter(~F.col("_blank") & ~F.col("_bad_date")).drop("_blank", "_bad_date")
-    rows = keep_last(usable, list(within or []) + ["point_name", "obs_date"], order)
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if("_blank").alias("blank_key_rows"),
-        F.count_if("_bad_date").alias("dropped_rows"),
-        F.count_if(~F.col("_blank") & ~F.col("_bad_date")).alias("usable_rows"),
-    )
-    output_rows = rows.select(F.count(F.lit(1))).scalar()
-    notes = counts.select(
-        F.lit("reading_feed").alias("dataset"),
-        "input_rows",
-        "blank_key_rows",
-        "dropped_rows",
-        (F.col("usable_rows") - output_rows).alias("deduped_rows"),
-        output_rows.alias("output_rows"),
-    )
-    return Cleaned(rows, notes)
+    tagged = prepare_readings(feed).withColumnRenamed("_bad_date", "_dropped")
+    return Cleaned(tagged, list(within or []) + ["point_name", "obs_date"], order or INPUT_ORDER, "reading_feed")
 
 
 def cleaning_notes(point_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
     """What cleaning did to each feed: rows in, blank keys, dropped, deduplicated, out."""
-    return clean_points(point_feed).notes.unionByName(clean_observations(reading_feed).notes)
+    return clean_points(point_feed).materialize().notes.unionByName(clean_observations(reading_feed).materialize().notes)
 
 
 def schema_check(feed_columns: dict[str, list[str]]) -> list[tuple[str, str, str]]:

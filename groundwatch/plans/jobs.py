@@ -30,8 +30,16 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+# Tables whose rows carry heavy row-wise work (text parsing, vertex projection).
+_PARSED = {POINT_FEED, READING_FEED, ROADS}
+
+
+def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name, spread=name in _PARSED)
+
+
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
+    return [_read(spark, tables_dir, n) for n in names]
 
 
 def _stats(spark: SparkSession, tables_dir: str, final_rule: str = "min") -> DataFrame:
@@ -234,17 +242,17 @@ def nearby_pairs(spark: SparkSession, tables_dir: str, distance_m: float = 500.0
 
 def road_lengths(spark: SparkSession, tables_dir: str, zone: int = 48) -> DataFrame:
     """UTM length and vertex count per road."""
-    return roads.road_lengths(read_table(spark, tables_dir, ROADS), zone)
+    return roads.road_lengths(_read(spark, tables_dir, ROADS), zone)
 
 
 def select_main_road(spark: SparkSession, tables_dir: str, min_length: float = 100.0) -> DataFrame:
     """The longest main-class road."""
-    return roads.select_main_road(roads.road_lengths(read_table(spark, tables_dir, ROADS)), min_length)
+    return roads.select_main_road(roads.road_lengths(_read(spark, tables_dir, ROADS)), min_length)
 
 
 def place_survey_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evenly spaced survey points along every road."""
-    return roads.place_survey_points(read_table(spark, tables_dir, ROADS))
+    return roads.place_survey_points(_read(spark, tables_dir, ROADS))
 
 
 def observation_schedule(spark: SparkSession, tables_dir: str, start_date: str = "2024-01-01", periods: int = 12) -> DataFrame:
@@ -263,22 +271,22 @@ def normalize_point_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed numeric cells of every delivered reading line."""
-    return cleaning.coerce_reading_numbers(read_table(spark, tables_dir, READING_FEED))
+    return cleaning.coerce_reading_numbers(_read(spark, tables_dir, READING_FEED))
 
 
 def parse_obs_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed date of every delivered reading line."""
-    return cleaning.parse_reading_dates(read_table(spark, tables_dir, READING_FEED))
+    return cleaning.parse_reading_dates(_read(spark, tables_dir, READING_FEED))
 
 
 def clean_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned delivered points, one per point name."""
-    return cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED)).rows.select(*POINT_FIELDS)
+    return cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).rows.select(*POINT_FIELDS)
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned delivered readings, one per point and date."""
-    return cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS)
+    return cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS)
 
 
 def cleaning_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,13 +303,13 @@ def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned points breaking the point table's rules."""
-    rows = cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED)).rows
+    rows = cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).rows
     return quality.point_constraint_violations(rows)
 
 
 def reading_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings breaking the history table's rules."""
-    rows = cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED)).rows
+    rows = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows
     return quality.reading_constraint_violations(rows)
 
 
@@ -313,12 +321,12 @@ def orphan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each delivered reading file arrives relative to its readings."""
-    return quality.delivery_lateness(read_table(spark, tables_dir, READING_FEED))
+    return quality.delivery_lateness(_read(spark, tables_dir, READING_FEED))
 
 
 def batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, blank keys, bad dates, bad numbers and duplicate keys per delivered file."""
-    return quality.batch_quality(read_table(spark, tables_dir, READING_FEED))
+    return quality.batch_quality(_read(spark, tables_dir, READING_FEED))
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +356,7 @@ def duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality report of a point load over the cleaned points."""
-    cleaned = cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED))
+    cleaned = cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).materialize()
     generated_at = _now().strftime("%Y-%m-%dT%H:%M:%S")
     return quality.quality_report(
         cleaned.rows.select(*POINT_FIELDS), "survey_points", generated_at, table_path(tables_dir, POINT_FEED),
@@ -358,7 +366,7 @@ def quality_report_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality report of a reading load over the cleaned readings."""
-    cleaned = cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED))
+    cleaned = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).materialize()
     generated_at = _now().strftime("%Y-%m-%dT%H:%M:%S")
     return quality.quality_report(
         cleaned.rows.select(*READING_FIELDS, READING_EXTRA), "settlement_observations", generated_at,
@@ -404,7 +412,7 @@ def _store(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[TableSto
 def import_points(spark: SparkSession, tables_dir: str, cascade: bool = True) -> DataFrame:
     """Full refresh of the points from the point feed; returns the stored points."""
     store, folder = _store(spark, tables_dir, "import-points")
-    feed = read_table(spark, tables_dir, POINT_FEED)
+    feed = _read(spark, tables_dir, POINT_FEED)
     loads.import_points(store, feed, _now(), f"{folder}/reports", cascade, table_path(tables_dir, POINT_FEED))
     return loads.with_geometry(store.read(POINTS))
 
@@ -412,7 +420,7 @@ def import_points(spark: SparkSession, tables_dir: str, cascade: bool = True) ->
 def import_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated upsert of the reading feed into the history; returns the stored history."""
     store, folder = _store(spark, tables_dir, "import-observations")
-    feed = read_table(spark, tables_dir, READING_FEED)
+    feed = _read(spark, tables_dir, READING_FEED)
     loads.import_observations(store, feed, _now(), f"{folder}/reports", table_path(tables_dir, READING_FEED))
     return store.read(HISTORY)
 
@@ -453,7 +461,7 @@ def chart_data_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main road, its survey points and their schedule, written as CSV."""
-    return reports.survey_layout(read_table(spark, tables_dir, ROADS), run_folder(spark, "survey-layout"))
+    return reports.survey_layout(_read(spark, tables_dir, ROADS), run_folder(spark, "survey-layout"))
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,9 +12,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir}{sep}{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one named table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one named table; Catalyst prunes its columns and pushes filters into the scan.
+
+    With ``spread``, a table whose scan yields fewer splits than the session's
+    parallelism (a small file can be a single Parquet row group, hence a single
+    task) is redistributed round-robin, so row-wise parsing runs on every core.
+    Large tables already scan in many splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute a frame with fewer partitions than ``min_partitions`` (default: the parallelism).
+
+    The redistributed rows are kept (memory, spilling to disk): otherwise the
+    optimizer would push the parsing filters below the redistribution, back into
+    the single scan task.  Only small inputs take this path; lost blocks are
+    recomputed from the file.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:

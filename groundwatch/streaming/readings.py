@@ -52,7 +52,7 @@ def latest_versions(stream: DataFrame) -> DataFrame:
     Rows are cleaned row by row first (key, date and numbers), and rows with a
     blank key or an unreadable date are left out, as batch cleaning does.
     """
-    rows = prepare_readings(stream).filter(~F.col("_blank") & ~F.col("_bad_date"))
+    rows = prepare_readings(stream).filter("_usable")
     version = F.struct(
         "received_at", "batch_id", "line_no", "period", "settlement_rate", "cumulative_settlement", "remark"
     )
