@@ -1,7 +1,7 @@
 WITH s AS (
     SELECT point_name, obs_date, cumulative_settlement,
            sum(coalesce(CAST(settlement_rate AS DECIMAL(28,10)), 0)) OVER (
-               PARTITION BY point_name ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs
+               PARTITION BY point_name ORDER BY obs_date, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs
     FROM settlement_history WHERE point_name IS NOT NULL
 )
 SELECT point_name, obs_date, cumulative_settlement, CAST(rs AS DOUBLE) AS rate_sum,

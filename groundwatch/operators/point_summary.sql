@@ -5,7 +5,7 @@ WITH stats AS (
            count(cumulative_settlement) AS nc,
            max(cumulative_settlement) AS mx,
            min(cumulative_settlement) AS mn,
-           arg_max_null(cumulative_settlement, obs_date) AS latest
+           arg_max_null(cumulative_settlement, {'d': obs_date, 'i': id}) AS latest
     FROM settlement_history
     WHERE point_name IS NOT NULL
     GROUP BY point_name

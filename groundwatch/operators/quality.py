@@ -40,23 +40,28 @@ def missing_profile(df: DataFrame, table_name: str, tokens: bool = False) -> Dat
 
 
 def duplicate_profile(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
-    """Two rows: duplicates by business key and by whole row, with their rate."""
-    rows = df.select(F.count(F.lit(1))).scalar()
-    out = []
-    for key_columns in (key, []):
-        cols = key_columns or df.columns
-        # distinct() compares arrays element by element and treats nulls as equal.
-        distinct = df.select(*cols).distinct().select(F.count(F.lit(1))).scalar()
-        out.append(
-            df.sparkSession.range(1).select(
-                F.lit(table_name).alias("table_name"),
-                F.array(*[F.lit(c) for c in key_columns]).cast("array<string>").alias("key_columns"),
-                rows.alias("rows"),
-                (rows - distinct).alias("duplicate_rows"),
-            )
-        )
-    both = reduce(DataFrame.unionByName, out)
-    return both.withColumn("duplicate_rate", safe_rate(F.col("duplicate_rows"), F.col("rows")))
+    """Two rows: duplicates by business key and by whole row, with their rate.
+
+    One aggregate computes the row count and both distinct counts.  Distinct
+    values are counted over structs, so a null inside a key is a value like any
+    other (nulls equal each other) and arrays compare element by element.
+    """
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*key)).alias("_by_key"),
+        F.count_distinct(F.struct(*df.columns)).alias("_by_row"),
+    )
+    pairs = F.array(
+        F.struct(F.array(*[F.lit(c) for c in key]).cast("array<string>").alias("key_columns"), F.col("_by_key").alias("_d")),
+        F.struct(F.array().cast("array<string>").alias("key_columns"), F.col("_by_row").alias("_d")),
+    )
+    return counts.select(F.lit(table_name).alias("table_name"), "rows", F.inline(pairs)).select(
+        "table_name",
+        "key_columns",
+        "rows",
+        (F.col("rows") - F.col("_d")).alias("duplicate_rows"),
+        safe_rate(F.col("rows") - F.col("_d"), F.col("rows")).alias("duplicate_rate"),
+    )
 
 
 def quality_report(
@@ -104,41 +109,53 @@ def quality_report(
     return report
 
 
+def _row_rules(df: DataFrame, keys: list[str], rules: list[tuple[str, Column, Column]]) -> DataFrame:
+    """One row per (row, broken rule) from per-row rule tests, in a single pass over ``df``."""
+    broken = F.filter(
+        F.array(*[F.when(test, F.struct(F.lit(name).alias("rule"), value.cast("string").alias("value"))) for name, test, value in rules]),
+        lambda x: x.isNotNull(),
+    )
+    return df.select(*keys, F.explode(broken).alias("_v")).select(*keys, "_v.rule", "_v.value")
+
+
+def _repeated(df: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """One 'unique' violation per key value that occurs more than once (null keys excluded)."""
+    named = df.filter(F.col(keys[0]).isNotNull())
+    return (
+        named.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter("_n > 1")
+        .select(*keys, F.lit("unique").alias("rule"), value.alias("value"))
+    )
+
+
 def point_constraint_violations(points: DataFrame) -> DataFrame:
-    """Cleaned points breaking the stored point table's rules; any row rejects the load."""
+    """Cleaned points breaking the stored point table's rules; any row rejects the load.
+
+    Per-row rules (null name, lengths in characters) come from one pass; the
+    uniqueness rule is a grouped count on the name.
+    """
     name = F.col("point_name")
-    checks = [
-        points.filter(name.isNull()).select(name, F.lit("not_null").alias("rule"), F.lit(None).cast("string").alias("value")),
-        points.filter(name.isNotNull()).groupBy("point_name").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
-            name, F.lit("unique").alias("rule"), name.alias("value")
-        ),
-        points.filter(F.char_length(name) > MAX_POINT_NAME).select(name, F.lit("length_point_name").alias("rule"), name.alias("value")),
-        points.filter(F.char_length("chainage") > MAX_CHAINAGE).select(
-            name, F.lit("length_chainage").alias("rule"), F.col("chainage").alias("value")
-        ),
-        points.filter(F.char_length("point_type") > MAX_POINT_TYPE).select(
-            name, F.lit("length_point_type").alias("rule"), F.col("point_type").alias("value")
-        ),
+    rules = [
+        ("not_null", name.isNull(), F.lit(None)),
+        ("length_point_name", F.char_length(name) > MAX_POINT_NAME, name),
+        ("length_chainage", F.char_length("chainage") > MAX_CHAINAGE, F.col("chainage")),
+        ("length_point_type", F.char_length("point_type") > MAX_POINT_TYPE, F.col("point_type")),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return _row_rules(points, ["point_name"], rules).unionByName(_repeated(points, ["point_name"], name))
 
 
 def reading_constraint_violations(readings: DataFrame) -> DataFrame:
     """Cleaned readings breaking the stored history table's rules; any row rejects the batch."""
     name, date = F.col("point_name"), F.col("obs_date")
-    checks = [
-        readings.filter(date.isNull()).select(name, date, F.lit("not_null").alias("rule"), F.lit(None).cast("string").alias("value")),
-        readings.groupBy("point_name", "obs_date").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
-            name, date, F.lit("unique").alias("rule"), F.concat_ws(" ", name, date.cast("string")).alias("value")
-        ),
-        readings.filter(F.char_length(name) > MAX_POINT_NAME).select(
-            name, date, F.lit("length_point_name").alias("rule"), name.alias("value")
-        ),
-        readings.filter(F.char_length("remark") > MAX_REMARK).select(
-            name, date, F.lit("length_remark").alias("rule"), F.col("remark").alias("value")
-        ),
+    rules = [
+        ("not_null", date.isNull(), F.lit(None)),
+        ("length_point_name", F.char_length(name) > MAX_POINT_NAME, name),
+        ("length_remark", F.char_length("remark") > MAX_REMARK, F.col("remark")),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    keys = ["point_name", "obs_date"]
+    repeated = _repeated(readings, keys, F.concat_ws(" ", name, date.cast("string")))
+    return _row_rules(readings, keys, rules).unionByName(repeated)
 
 
 def orphans(readings: DataFrame, points: DataFrame) -> DataFrame:

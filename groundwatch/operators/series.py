@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from groundwatch.functions import exact, round_half_up
 
 def _by_date():
-    return Window.partitionBy("point_name").orderBy("obs_date")
+    # Stored ids break ties between readings of the same point and date.
+    return Window.partitionBy("point_name").orderBy("obs_date", "id")
 
 
 def _up_to_row():
@@ -34,7 +35,7 @@ def rebuild_cumulative(history: DataFrame, floor_mm: float = 0.1) -> DataFrame:
     floored = F.when(rate < F.lit(floor_mm), F.lit(floor_mm).cast("decimal(28,10)")).otherwise(rate)
     return (
         _named(history)
-        .select("point_name", "obs_date", floored.alias("_rate"))
+        .select("point_name", "obs_date", "id", floored.alias("_rate"))
         .select(
             "point_name",
             "obs_date",

@@ -35,8 +35,8 @@ def _reading_stats(history: DataFrame, final_rule: str) -> DataFrame:
     if final_rule == "min":
         aggs.append(round_half_up(F.min(exact(value)), 2).alias("final_settlement"))
     elif final_rule == "latest":
-        # The value of the reading with the greatest date (unique per point), even if null.
-        aggs.append(round2(F.max_by(value, F.col("obs_date"))).alias("final_settlement"))
+        # The value of the reading with the greatest (date, id), even if null.
+        aggs.append(round2(F.max_by(value, F.struct("obs_date", "id"))).alias("final_settlement"))
     else:
         raise ValueError("final_rule must be 'min' or 'latest'")
     return history.filter(F.col("point_name").isNotNull()).groupBy("point_name").agg(*aggs)
@@ -78,13 +78,13 @@ def point_summary(points: DataFrame, history: DataFrame, limit_points: int | Non
 
 def latest_observation(history: DataFrame) -> DataFrame:
     """Each point's reading with the greatest date, values as stored (nulls stay)."""
-    w = Window.partitionBy("point_name").orderBy(F.col("obs_date").desc())
+    w = Window.partitionBy("point_name").orderBy(F.col("obs_date").desc(), F.col("id").desc())
     return (
         history.filter(F.col("point_name").isNotNull())
-        .select("point_name", *READING_COLUMNS)
+        .select("point_name", "id", *READING_COLUMNS)
         .withColumn("_rank", F.row_number().over(w))
         .filter("_rank = 1")
-        .drop("_rank")
+        .drop("_rank", "id")
     )
 
 
@@ -92,8 +92,8 @@ def settlement_trend(history: DataFrame, point_name: str = "GNSS-01") -> DataFra
     """One point's readings by date (exact name match); no trend is fitted."""
     return (
         history.filter(F.col("point_name") == F.lit(point_name))
+        .orderBy("obs_date", "id")
         .select("obs_date", "cumulative_settlement", "settlement_rate")
-        .orderBy("obs_date")
     )
 
 
@@ -195,7 +195,7 @@ def settlement_curves(points: DataFrame, history: DataFrame, n: int = 6) -> Data
         "obs_date",
         F.date_format("obs_date", "yyyy-MM").alias("month_label"),
         "cumulative_settlement",
-        F.max_by(F.col("cumulative_settlement"), F.col("obs_date")).over(w).alias("final_settlement"),
+        F.max_by(F.col("cumulative_settlement"), F.struct("obs_date", "id")).over(w).alias("final_settlement"),
     ).orderBy("point_name", "obs_date")
 
 

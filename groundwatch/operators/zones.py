@@ -49,7 +49,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = _canonical(known).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Edge sets are distinct, so they are equal when no edge is on one side only.
+        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["hi", "lo"], "full_outer")
+        changed = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -489,7 +489,8 @@ def stream_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts (rate of 5 mm or more) on the latest delivered version of each reading."""
     folder = run_folder(spark, "stream-alerts")
     stream = streams.reading_file_stream(spark, tables_dir, f"{READING_FEED}.parquet")
-    _drain(streams.start_latest_versions(streams.latest_versions(stream), f"{folder}/log", f"{folder}/checkpoint"))
+    versions = streams.latest_versions(stream, spark.sparkContext.defaultParallelism)
+    _drain(streams.start_latest_versions(versions, f"{folder}/log", f"{folder}/checkpoint"))
     return streams.rate_alerts(spark, f"{folder}/log")
 
 
@@ -497,7 +498,8 @@ def stream_point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-point summary over the latest delivered version of each reading."""
     folder = run_folder(spark, "stream-summary")
     stream = streams.reading_file_stream(spark, tables_dir, f"{READING_FEED}.parquet")
-    _drain(streams.start_latest_versions(streams.latest_versions(stream), f"{folder}/log", f"{folder}/checkpoint"))
+    versions = streams.latest_versions(stream, spark.sparkContext.defaultParallelism)
+    _drain(streams.start_latest_versions(versions, f"{folder}/log", f"{folder}/checkpoint"))
     return streams.point_summary(spark, f"{folder}/log")
 
 
