@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundwatch.operators.ordering import with_next
 from groundwatch.functions.geodesy import WGS84_A, WGS84_F, ecef, ellipsoid_normal, with_geodesic_distance
 
 # Smallest cube side in metres, so that a radius of 0 still buckets points.
@@ -148,20 +149,25 @@ def chainage_metres(chainage) -> F.Column:
 
 
 def point_spacing(points: DataFrame) -> DataFrame:
-    """Distance from each point to the next one along its road, ordered by chainage."""
+    """Distance from each point to the next one along its road, ordered by chainage.
+
+    The successor comes from a global sort on (road, position, name) rather than
+    a window per road, so a road with a large share of all points still spreads
+    over many tasks.
+    """
     placed = points.select(
         "road_id", "point_name", "x_coord", "y_coord", chainage_metres(F.col("chainage")).alias("_pos")
     ).filter(F.col("road_id").isNotNull() & F.col("_pos").isNotNull())
-    w = Window.partitionBy("road_id").orderBy("_pos", "point_name")
-    nxt = placed.select(
+    nxt = with_next(placed, ["road_id"], ["_pos", "point_name"], ["point_name", "x_coord", "y_coord"], prefix="_next_")
+    nxt = nxt.filter(F.col("_next_point_name").isNotNull()).select(
         "road_id",
         "point_name",
+        F.col("_next_point_name").alias("next_point"),
         "x_coord",
         "y_coord",
-        F.lead("point_name").over(w).alias("next_point"),
-        F.lead("x_coord").over(w).alias("_nx"),
-        F.lead("y_coord").over(w).alias("_ny"),
-    ).filter(F.col("next_point").isNotNull())
+        F.col("_next_x_coord").alias("_nx"),
+        F.col("_next_y_coord").alias("_ny"),
+    )
     framed = nxt
     for prefix, lon, lat in (("p_", "x_coord", "y_coord"), ("q_", "_nx", "_ny")):
         framed = framed.select(

@@ -20,9 +20,21 @@ READING_COLUMNS = ["obs_date", "period", "settlement_rate", "cumulative_settleme
 
 
 def point_observations(points: DataFrame, history: DataFrame) -> DataFrame:
-    """Every point with each of its readings; a point without readings gives one null row."""
+    """Every point with each of its readings; a point without readings gives one null row.
+
+    Written as an inner join plus the points without readings rather than a left
+    join: adaptive execution can split a hot point's readings across tasks in an
+    inner join, and the points without readings come from an anti join against
+    the distinct names read (one row per point).
+    """
     readings = history.filter(F.col("point_name").isNotNull()).select("point_name", *READING_COLUMNS)
-    return points.select(*POINT_COLUMNS).join(readings, "point_name", "left")
+    pts = points.select(*POINT_COLUMNS)
+    matched = pts.join(readings, "point_name")
+    read_names = readings.select("point_name").distinct()
+    unread = pts.join(read_names, "point_name", "left_anti").select(
+        *POINT_COLUMNS, *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in READING_COLUMNS]
+    )
+    return matched.unionByName(unread)
 
 
 def _reading_stats(history: DataFrame, final_rule: str) -> DataFrame:
