@@ -22,6 +22,7 @@ from groundwatch.schemas import HISTORY, POINT_FEED, POINT_FIELDS, POINTS, READI
 from groundwatch.session import run_folder
 from groundwatch.sources.files import read_csv_typed, write_csv
 from groundwatch.sources.store import TableStore
+from groundwatch.sources import tables as sql_tables
 from groundwatch.sources.tables import read_table, table_path
 from groundwatch.streaming import readings as streams
 
@@ -53,6 +54,25 @@ def _levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Stored-table analysis ------------------------------------------------------
 
+# The points with the greatest unrounded maximum settlement, over the stored
+# tables registered as views; :k is a named parameter.  Points whose readings
+# are all null have no maximum and are left out.
+TOP_POINTS_SQL = """
+SELECT s.point_name, s.chainage, MAX(o.cumulative_settlement) AS max_settlement
+FROM monitor_points s
+JOIN settlement_history o ON s.point_name = o.point_name
+GROUP BY s.point_name, s.chainage
+HAVING MAX(o.cumulative_settlement) IS NOT NULL
+ORDER BY max_settlement DESC, s.point_name
+LIMIT :k
+"""
+
+
+def table_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """SQL with named parameters over the stored tables: the top k points by maximum settlement."""
+    return sql_tables.table_query(spark, tables_dir, [POINTS, HISTORY], TOP_POINTS_SQL, {"k": int(k)})
+
+
 
 def point_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored point joined to its readings (points without readings kept)."""
@@ -464,6 +484,13 @@ def survey_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.survey_layout(_read(spark, tables_dir, ROADS), run_folder(spark, "survey-layout"))
 
 
+def jsonl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supervised and evaluation JSONL files of every point; returns the evaluation file read back."""
+    points, history = _tables(spark, tables_dir, POINTS, HISTORY)
+    _, eval_path, _, evals = reports.training_export(points, history, run_folder(spark, "training"), _now())
+    return spark.read.schema(evals.schema).json(eval_path)
+
+
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored points and readings as headed CSV; returns the points read back."""
     points, history = _tables(spark, tables_dir, POINTS, HISTORY)
