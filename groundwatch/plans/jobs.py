@@ -13,7 +13,6 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundwatch.operators import cleaning, merge, quality, risk, roads, series, spatial, summary, zones
 from groundwatch.operators import scoring

@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# splitting and partition coalescing, and no web UI.
+# splitting and partition coalescing, streaming state in RocksDB (state larger
+# than memory stays on local disk, with changelog checkpoints), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
