@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from groundwatch.operators import quality
 from groundwatch.plans import jobs, loads, reports
 from groundwatch.sources.files import write_csv, write_json
 from groundwatch.sources.tables import read_table
@@ -46,7 +47,7 @@ def test_json_keeps_nulls_and_text(spark):
 def test_quality_report_file_name_and_shape(spark):
     t = dt.datetime(2025, 3, 4, 5, 6, 7)
     df = spark.createDataFrame([("A", 1.0)], "point_name string, x double")
-    report = jobs.quality.quality_report(df, "survey_points", "2025-03-04T05:06:07", "in.csv", ["point_name"])
+    report = quality.quality_report(df, "survey_points", "2025-03-04T05:06:07", "in.csv", ["point_name"])
     folder = tempfile.mkdtemp(prefix="reports-")
     path = loads.write_report(report, folder, "survey_points", t)
     assert os.path.basename(path) == "quality_report__survey_points__20250304_050607.json"
