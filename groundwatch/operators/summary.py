@@ -247,3 +247,35 @@ def monthly_active_points(history: DataFrame, rsd: float = 0.02, exact_below: in
         .select("month", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("active_points"))
         .orderBy("month")
     )
+
+
+def settlement_velocity(history: DataFrame, min_readings: int = 2) -> DataFrame:
+    """Fitted settlement rate per point: least-squares slope of cumulative settlement over time.
+
+    ``slope_mm_per_day`` is the slope of cumulative settlement against the
+    reading date in days, over the point's readings with a value; ``r2`` says
+    how straight the series is.  Both are null below ``min_readings`` readings
+    or when all readings share one date.  One grouped aggregate with partial
+    merging (Spark's regression aggregates), so a long series never meets in one task.
+    """
+    days = F.datediff(F.col("obs_date"), F.lit("1970-01-01").cast("date")).cast("double")
+    valued = history.filter(
+        F.col("point_name").isNotNull() & F.col("obs_date").isNotNull() & F.col("cumulative_settlement").isNotNull()
+        & ~F.isnan("cumulative_settlement")
+    ).select("point_name", days.alias("_d"), F.col("cumulative_settlement").alias("_v"), "obs_date")
+    fitted = valued.groupBy("point_name").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.regr_slope("_v", "_d").alias("_slope"),
+        F.regr_r2("_v", "_d").alias("_r2"),
+    )
+    enough = F.col("readings") >= F.lit(min_readings)
+    return fitted.select(
+        "point_name",
+        "readings",
+        "first_date",
+        "last_date",
+        F.when(enough, F.col("_slope")).alias("slope_mm_per_day"),
+        F.when(enough, F.col("_r2")).alias("r2"),
+    )

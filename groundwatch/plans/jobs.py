@@ -135,6 +135,11 @@ def monthly_active_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.monthly_active_points(read_table(spark, tables_dir, HISTORY))
 
 
+def settlement_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted settlement rate (mm per day) and straightness of each point's series."""
+    return summary.settlement_velocity(read_table(spark, tables_dir, HISTORY))
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both stored tables."""
     points, history = _tables(spark, tables_dir, POINTS, HISTORY)
@@ -264,6 +269,12 @@ def road_lengths(spark: SparkSession, tables_dir: str, zone: int = 48) -> DataFr
     return roads.road_lengths(_read(spark, tables_dir, ROADS), zone)
 
 
+def road_point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitored points per road against the points a survey layout would place."""
+    road_table, points = _tables(spark, tables_dir, ROADS, POINTS)
+    return roads.road_point_coverage(roads.road_lengths(road_table), points)
+
+
 def select_main_road(spark: SparkSession, tables_dir: str, min_length: float = 100.0) -> DataFrame:
     """The longest main-class road."""
     return roads.select_main_road(roads.road_lengths(_read(spark, tables_dir, ROADS)), min_length)

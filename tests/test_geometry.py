@@ -197,3 +197,16 @@ def test_select_main_road(spark):
     assert [(r.road_id, r.meets_min_length) for r in best] == [(3, False)]
     with pytest.raises(ValueError, match="main class"):
         roads.select_main_road(roads.road_lengths(df.filter("fclass = 'residential'")))
+
+
+def test_road_point_coverage(spark, tables_small):
+    got = {r.road_id: r for r in jobs.road_point_coverage(spark, tables_small).collect()}
+    points = read_table(spark, tables_small, "monitor_points").filter("road_id IS NOT NULL").groupBy("road_id").count().collect()
+    counts = {r.road_id: r["count"] for r in points}
+    for road_id, r in got.items():
+        assert r.monitored_points == counts.get(road_id, 0)
+        if r.length_m is None:
+            assert r.planned_points is None
+        else:
+            assert r.planned_points == min(50, max(1, int(r.length_m) // 50))
+            assert abs(r.coverage - r.monitored_points / r.planned_points) < 1e-12
