@@ -172,3 +172,41 @@ def test_stream_ingest_quarantines_and_applies_in_order(spark):
     assert hist[("A", D)].settlement_rate == 6.0 and hist[("A", D)].id == 1
     assert hist[("B", D)].settlement_rate == 7.0
     assert ("ZZ", D + dt.timedelta(days=1)) not in hist
+
+
+def test_stream_ingest_restart_gives_the_same_history(spark):
+    import shutil
+
+    work = tempfile.mkdtemp(prefix="ingest-restart-")
+    _feed_files(spark, f"{work}/files")
+    points = spark.createDataFrame(_points_rows(), POINTS_SCHEMA)
+
+    def land(landing, name):
+        src = f"{work}/files/{name}"
+        part = [p for p in os.listdir(src) if p.endswith(".parquet")][0]
+        shutil.copy(f"{src}/{part}", f"{landing}/{name}.parquet")
+
+    def run(landing, dirs, ck):
+        q = streams.start_ingest(streams.reading_file_stream(spark, landing), points, dirs, ck)
+        q.processAllAvailable()
+        q.stop()
+
+    # One uninterrupted run over both files.
+    once = f"{work}/once"
+    os.makedirs(once)
+    land(once, "f1")
+    land(once, "f2")
+    dirs_once = streams.IngestFolders(f"{work}/once_acc", f"{work}/once_q")
+    run(once, dirs_once, f"{work}/once_ck")
+    # A run stopped after the first file and restarted on the same checkpoint.
+    twice = f"{work}/twice"
+    os.makedirs(twice)
+    land(twice, "f1")
+    dirs_twice = streams.IngestFolders(f"{work}/twice_acc", f"{work}/twice_q")
+    run(twice, dirs_twice, f"{work}/twice_ck")
+    land(twice, "f2")
+    run(twice, dirs_twice, f"{work}/twice_ck")
+    cols = ["point_name", "obs_date", "period", "settlement_rate", "cumulative_settlement", "remark"]
+    a = streams.ingested_history(spark, _history(spark), dirs_once.accepted, RUN).select(*cols).collect()
+    b = streams.ingested_history(spark, _history(spark), dirs_twice.accepted, RUN).select(*cols).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
