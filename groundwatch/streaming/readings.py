@@ -56,8 +56,12 @@ def latest_versions(stream: DataFrame, partitions: int | None = None) -> DataFra
     deliveries that arrive as few large files.
     """
     if partitions:
-        stream = stream.repartition(int(partitions))
-    rows = prepare_readings(stream).filter("_usable")
+        parsed = prepare_readings(stream.repartition(int(partitions)))
+        # A filter is never moved below a generator whose output it reads, so this
+        # one-row inline keeps parsing after the redistribution instead of in the scan.
+        rows = parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).filter("_usable")
+    else:
+        rows = prepare_readings(stream).filter("_usable")
     version = F.struct(
         "received_at", "batch_id", "line_no", "period", "settlement_rate", "cumulative_settlement", "remark"
     )
