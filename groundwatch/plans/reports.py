@@ -28,7 +28,7 @@ def worst_point_report(points: DataFrame, history: DataFrame, k: int = 10, dista
     """Top k points, then the rank-1 point's readings and its neighbours within ``distance_m``.
 
     The worst point stays a one-row DataFrame broadcast into both side queries,
-    so nothing passes through the driver.  With no observed point all three are empty.
+    so nothing passes through the Spark driver.  With no observed point all three are empty.
     """
     top = summary.top_settlement(summary.point_stats(points, history, "min"), k)
     worst = top.filter(F.col("rank") == 1).select("point_name")

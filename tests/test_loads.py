@@ -210,3 +210,36 @@ def test_stream_ingest_restart_gives_the_same_history(spark):
     a = streams.ingested_history(spark, _history(spark), dirs_once.accepted, RUN).select(*cols).collect()
     b = streams.ingested_history(spark, _history(spark), dirs_twice.accepted, RUN).select(*cols).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_full_run_loaded_path_writes_everything(spark):
+    from groundwatch.plans import reports
+
+    store, root = _store(spark, _points_rows(), _history(spark))
+    t = dt.datetime(2024, 5, 1)
+    points = spark.createDataFrame(
+        [(1, 1, t, "A", "K0+1", "108.5", "36.1", "100", "p"), (1, 2, t, "B", "K0+2", "108.5001", "36.1001", "100", "p")],
+        POINT_FEED,
+    )
+    readings = spark.createDataFrame(
+        [
+            (7, 1, t, "A", "2024-01-01", "1", "5.0", "5.0", "需关注", None),
+            (7, 2, t, "A", "2024-01-31", "2", "1.0", "6.0", "正常", None),
+            (7, 3, t, "B", "2024-01-01", "1", "2.0", "2.0", "正常", None),
+        ],
+        READING_FEED,
+    )
+    out = f"{root}/output"
+    steps = reports.full_run(store, points, readings, RUN, out)
+    assert [s[:2] for s in steps] == [
+        ("points", "loaded"), ("observations", "loaded"), ("count_points", "done"), ("count_observations", "done"),
+        ("report", "done"), ("charts", "done"), ("export", "done"),
+    ]
+    counts = {s: n for s, _, n in steps}
+    assert counts["count_observations"] == 3 and counts["report"] == 2 and counts["export"] == 2
+    # Histogram (10 bins) + ranking (2 points) + curves (3 readings).
+    assert counts["charts"] == 10 + 2 + 3
+    for sub in ("report/top_settlement", "report/worst_point_trend", "report/worst_point_nearby", "charts/settlement_histogram",
+                "training/settlement_sft.jsonl", "training/settlement_eval.jsonl"):
+        assert os.path.exists(f"{out}/{sub}/_SUCCESS"), sub
+    assert any(p.startswith("quality_report__survey_points__") for p in os.listdir(f"{out}/reports"))
