@@ -62,7 +62,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return ids.join(links, "node", "left").select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
 
 
-def risk_zones(levels: DataFrame, pairs: DataFrame, raised=("medium", "high")) -> DataFrame:
+# Risk levels whose points form zones.
+RAISED = ("medium", "high")
+
+
+def raised_points(levels: DataFrame, raised=RAISED) -> DataFrame:
+    """Names of the points whose risk level takes part in zones."""
+    return levels.filter(F.col("risk_level").isin(list(raised))).select("point_name")
+
+
+def risk_zones(levels: DataFrame, pairs: DataFrame, raised=RAISED) -> DataFrame:
     """Zones of raised-risk points: connected sets linked by pairs within the search radius.
 
     ``zone_id`` is the smallest point name of the zone and ``zone_size`` its

@@ -18,7 +18,7 @@ from groundwatch.operators import cleaning, merge, quality, risk, roads, series,
 from groundwatch.operators import scoring
 from groundwatch.plans import loads, reports
 from groundwatch.schemas import HISTORY, POINT_FEED, POINT_FIELDS, POINTS, READING_EXTRA, READING_FEED, READING_FIELDS, ROADS
-from groundwatch.session import run_folder
+from groundwatch.session import checkpoint_root, run_folder
 from groundwatch.sources.files import read_csv_typed, write_csv
 from groundwatch.sources.store import TableStore
 from groundwatch.sources import tables as sql_tables
@@ -219,7 +219,8 @@ def risk_zones(spark: SparkSession, tables_dir: str, distance_m: float = 500.0)
     """Connected zones of medium- and high-risk points linked within distance_m."""
     points = read_table(spark, tables_dir, POINTS)
     levels = _levels(spark, tables_dir).checkpoint()
-    pairs = spatial.nearby_pairs(points, distance_m)
+    # Links through low-risk points do not count, so pairs are searched among raised points only.
+    pairs = spatial.nearby_pairs(points.join(zones.raised_points(levels), "point_name", "left_semi"), distance_m)
     return zones.risk_zones(levels, pairs)
 
 
@@ -422,7 +423,10 @@ def feed_quality_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned batch merged into the history, with each row's outcome."""
     history, feed = _tables(spark, tables_dir, HISTORY, READING_FEED)
-    return merge.upsert_observations(history, cleaning.clean_observations(feed).rows, _now())
+    # The merge reads the batch twice (its months, then its rows), so it is cleaned once.
+    checkpoint_root(spark)
+    batch = cleaning.clean_observations(feed).rows.select(*READING_FIELDS).checkpoint()
+    return merge.upsert_observations(history, batch, _now())
 
 
 def point_refresh_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
