@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from groundwatch.operators import scoring, spatial, zones
 from groundwatch.plans import jobs
 from groundwatch.sources.tables import read_table
@@ -36,12 +38,15 @@ def _union_find(nodes, pairs):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
-def test_risk_zones_match_union_find(spark, tables_medium):
-    levels = jobs.risk_level(spark, tables_medium)
+@pytest.mark.parametrize("tables", ["tables_medium", "tables_odd"])
+def test_risk_zones_match_union_find(spark, tables, request):
+    # The union-find links over pairs among all points; the job searches raised points only.
+    folder = request.getfixturevalue(tables)
+    levels = jobs.risk_level(spark, folder)
     raised = [r.point_name for r in levels.collect() if r.risk_level in ("medium", "high")]
-    pairs = [(r.point_name, r.nearby_point) for r in spatial.nearby_pairs(read_table(spark, tables_medium, "monitor_points"), 500.0).collect()]
+    pairs = [(r.point_name, r.nearby_point) for r in spatial.nearby_pairs(read_table(spark, folder, "monitor_points"), 500.0).collect()]
     want = _union_find(raised, pairs)
-    got = {r.point_name: (r.zone_id, r.zone_size) for r in jobs.risk_zones(spark, tables_medium).collect()}
+    got = {r.point_name: (r.zone_id, r.zone_size) for r in jobs.risk_zones(spark, folder).collect()}
     assert got == want
 
 
