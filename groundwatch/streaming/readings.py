@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groundwatch.operators.cleaning import clean_observations, prepare_readings
 from groundwatch.operators.merge import upsert_observations
 from groundwatch.operators.quality import orphans
+from groundwatch.session import checkpoint_root
 from groundwatch.sources.tables import spread_rows
 from groundwatch.schemas import HISTORY_COLUMNS, MAX_POINT_NAME, MAX_REMARK, READING_FEED_SCHEMA, READING_FIELDS
 
@@ -157,7 +158,9 @@ def ingested_history(spark: SparkSession, history: DataFrame, accepted_dir: str,
     latest = accepted.groupBy(*KEY).agg(
         F.max(F.struct("received_at", "batch_id", "period", "settlement_rate", "cumulative_settlement", "remark")).alias("v")
     ).select(*KEY, "v.*")
-    return upsert_observations(history, latest, run_time).select(*HISTORY_COLUMNS)
+    # The merge reads the latest rows twice (their months, then the rows), so they are computed once.
+    checkpoint_root(spark)
+    return upsert_observations(history, latest.checkpoint(), run_time).select(*HISTORY_COLUMNS)
 
 
 def quarantined_files(spark: SparkSession, quarantine_dir: str) -> DataFrame:
