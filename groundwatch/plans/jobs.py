@@ -340,7 +340,9 @@ def point_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFra
 
 def reading_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings breaking the history table's rules."""
-    rows = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows
+    # The row rules and the repeated-key check each read the rows, so they are cleaned once.
+    checkpoint_root(spark)
+    rows = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS).checkpoint()
     return quality.reading_constraint_violations(rows)
 
 
