@@ -1,66 +1,11 @@
-"""Connected components of a link table, and risk zones built on them.
-
-Components use the alternating large-star / small-star rounds of Kiveris et
-al. (2014): each round is a grouped minimum and a join over the edge table, and
-the number of rounds grows with the logarithm of the component size, not with
-its diameter.  A hub node's edges are grouped with map-side partial minimums,
-and its join with the one-row-per-node minimum table is split by adaptive skew
-handling.  Lineage is cut with a reliable checkpoint each round.
-"""
+"""Risk zones: connected groups of raised-risk points."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundwatch.session import checkpoint_root
-
-
-def _canonical(edges: DataFrame) -> DataFrame:
-    return edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).filter(F.col("hi") != F.col("lo")).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select(F.col("hi").alias("n"), F.col("lo").alias("m")).unionByName(e.select(F.col("lo").alias("n"), F.col("hi").alias("m")))
-    mins = both.groupBy("n").agg(F.least(F.min("m"), F.col("n")).alias("mn"))
-    # Every larger neighbour of n is linked to the minimum of n's neighbourhood.
-    return _canonical(both.filter(F.col("m") > F.col("n")).join(mins, "n").select(F.col("m").alias("u"), F.col("mn").alias("v")))
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("hi").agg(F.min("lo").alias("mn"))
-    linked = e.join(mins, "hi")
-    # n and all its smaller neighbours are linked to the smallest of them.
-    spokes = linked.select(F.col("lo").alias("u"), F.col("mn").alias("v"))
-    hub = mins.select(F.col("hi").alias("u"), F.col("mn").alias("v"))
-    return _canonical(spokes.unionByName(hub))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every node: the smallest node id in its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``u`` and ``v`` (undirected).
-    Edges touching unknown nodes are ignored.  Output: ``node``, ``component``.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    ids = nodes.select("node").distinct()
-    known = edges.join(ids.withColumnRenamed("node", "u"), "u", "left_semi").join(ids.withColumnRenamed("node", "v"), "v", "left_semi")
-    e = _canonical(known).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Edge sets are distinct, so they are equal when no edge is on one side only.
-        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["hi", "lo"], "full_outer")
-        changed = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every non-minimal node has one edge, to its component's minimum.
-    links = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return ids.join(links, "node", "left").select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
-
+from groundwatch.operators.components import connected_components
 
 # Risk levels whose points form zones.
 RAISED = ("medium", "high")
