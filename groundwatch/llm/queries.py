@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwatch.llm import line_quality, mixing, nearest, packing, repeats, sharding, simhash
+from groundwatch.llm import licenses, line_quality, mixing, nearest, packing, repeats, sharding, simhash
+from groundwatch.llm import personal_data as pii
 from groundwatch.sources.tables import read_table
 
 SHARDS = 8
@@ -52,18 +53,25 @@ def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix_sources(docs, cycled_weights(docs))
+    mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def cycled_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
-    """A weight for each source: ``weights`` in turn, sources in code-point order and null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    listed = F.array(*map(F.lit, weights))
-    return docs.select("source").distinct().select("source", F.get(listed, F.pmod(place, F.lit(len(weights)))).alias("weight"))
-
-
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of each document when passages of an earlier one go."""
     rest = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, counted by kind and written out."""
+    found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
+    fixed = F.filter("found", lambda s: s["fixed"])
+    counts = [F.size(F.filter(fixed, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.written_spans(fixed), 256).alias("base_sha256"), pii.written_spans(F.col("found")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in each document, and the licence of the fullest one."""
+    found = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("license", F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))["license"])

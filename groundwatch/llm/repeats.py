@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
 
     out = [(key, pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]
     runs = grouped.groupBy("group").applyInArrow(send_runs, "group int, part int, codes binary")
-    hits = kept(runs.groupBy("part").applyInArrow(_look_up_runs, ANSWER))
+    hits = runs.groupBy("part").applyInArrow(_look_up_runs, ANSWER)
     windows = grouped.groupBy("group").cogroup(hits.groupBy("group")).applyInArrow(send_windows, "group int, part int, codes binary, keys binary")
-    earlier = kept(windows.groupBy("part").applyInArrow(_look_up_windows, ANSWER))
+    earlier = windows.groupBy("part").applyInArrow(_look_up_windows, ANSWER)
     return grouped.groupBy("group").cogroup(hits.unionByName(earlier).groupBy("group")).applyInArrow(rest, f"`{key}` long, n_words long, n_removed long, text string")

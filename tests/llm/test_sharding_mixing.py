@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from groundwatch.llm import mixing, queries, sharding
+from groundwatch.llm import mixing, sharding
 
 
 def test_new_shard_takes_rows_only_into_itself(spark):
@@ -66,7 +66,7 @@ def test_mix_comes_near_targets_and_repeats_itself(spark):
     docs = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 == 0, None).otherwise(F.concat(F.lit("s"), F.col("id") % 5)).alias("source"), (F.col("id") % 90).alias("size")
     )
-    mixed = mixing.mix_sources(docs, queries.cycled_weights(docs))
+    mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs))
     assert sorted(mixed.collect()) == sorted(mixed.collect())
     for r in mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect():
         assert abs(r.taken - r.target) < 0.05 * r.target and r.most <= 3
@@ -75,5 +75,5 @@ def test_mix_comes_near_targets_and_repeats_itself(spark):
 
 def test_mixing_null_sizes_and_no_rows(spark):
     rows = spark.createDataFrame([(1, "a", None), (2, "a", 0), (2, "a", 0), (None, None, 3)], "doc_id long, source string, size long")
-    assert mixing.mix_sources(rows, queries.cycled_weights(rows)).count() == 4
-    assert mixing.mix_sources(rows.limit(0), queries.cycled_weights(rows)).count() == 0
+    assert mixing.mix_sources(rows, mixing.cycled_weights(rows)).count() == 4
+    assert mixing.mix_sources(rows.limit(0), mixing.cycled_weights(rows)).count() == 0
