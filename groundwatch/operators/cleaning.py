@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from groundwatch.functions import is_missing_token, normalize_key, parse_integer, parse_number, parse_obs_date
 from groundwatch.schemas import INPUT_ORDER, LINEAGE_FIELDS, POINT_FIELDS, READING_FIELDS
+from groundwatch.session import checkpoint_root
 
 
 @dataclass
@@ -60,6 +61,7 @@ class Cleaned:
 
     def materialize(self) -> "Cleaned":
         """The same cleaning over a reliable checkpoint of the tagged rows."""
+        checkpoint_root(self.tagged.sparkSession)
         return Cleaned(self.tagged.checkpoint(), self.keys, self.order, self.dataset)
 
 
@@ -70,6 +72,11 @@ def require_columns(df: DataFrame, required: list[str], dataset: str) -> None:
         raise ValueError(f"{dataset}: missing required columns: {', '.join(absent)}")
 
 
+def input_order(feed: DataFrame) -> list[str]:
+    """What orders a feed's lines: its delivery columns or, for a scanned CSV file, their place in it."""
+    return INPUT_ORDER if set(INPUT_ORDER) <= set(feed.columns) else ["input_order"]
+
+
 def _order(order: list[str] | list[Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -146,7 +153,7 @@ def clean_points(feed: DataFrame, order: list[str] | list[Column] | None = None)
         .withColumn("y_coord", parse_number(F.col("y_coord")))
         .withColumn("h_initial", parse_number(F.col("h_initial")))
     )
-    return Cleaned(tagged, ["point_name"], order or INPUT_ORDER, "point_feed")
+    return Cleaned(tagged, ["point_name"], order or input_order(feed), "point_feed")
 
 
 def prepare_readings(feed: DataFrame) -> DataFrame:
@@ -181,7 +188,7 @@ def clean_observations(feed: DataFrame, order: list[str] | list[Column] | None =
     ``batch_id`` to clean each delivered file on its own.
     """
     tagged = prepare_readings(feed).withColumnRenamed("_bad_date", "_dropped")
-    return Cleaned(tagged, list(within or []) + ["point_name", "obs_date"], order or INPUT_ORDER, "reading_feed")
+    return Cleaned(tagged, list(within or []) + ["point_name", "obs_date"], order or input_order(feed), "reading_feed")
 
 
 def cleaning_notes(point_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:

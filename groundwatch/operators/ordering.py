@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundwatch.session import checkpoint_root
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 0-based ``name`` column numbering rows in ``order``.
@@ -29,7 +31,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
         # Within a partition this id is (partition << 33) + row index in sorted order.
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
-    sorted_df = sorted_df.persist()
+    checkpoint_root(df.sparkSession)
+    sorted_df = sorted_df.checkpoint()
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe to number with a single window and broadcast.
     offsets = counts.select(
@@ -56,12 +59,13 @@ def with_next(df: DataFrame, group: list[str], order: list[str], values: list[st
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = group + order
+    checkpoint_root(df.sparkSession)
     part = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
-        .persist()
+        .checkpoint()
     )
     # Within a partition rows are already in key order; the window only needs the partition id.
     local = Window.partitionBy("_part").orderBy("_idx")

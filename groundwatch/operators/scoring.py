@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from groundwatch.functions import no_nan, round2
 from groundwatch.operators.risk import MEDIUM_GE_MM, risk_level_column
+from groundwatch.session import checkpoint_root
 
 FEATURES = ["early_readings", "early_max", "early_last", "early_mean_rate", "early_max_rate", "early_slope", "early_days"]
 
@@ -76,12 +77,15 @@ def point_features(history: DataFrame, early_share: float = 0.5) -> DataFrame:
     )
 
 
-def learned_risk_scores(points: DataFrame, history: DataFrame, early_share: float = 0.5, threshold: float = 0.5) -> Scoring:
+def learned_risk_scores(points: DataFrame, history: DataFrame, early_share: float = 0.5, threshold: float = 0.5, evaluate: bool = True) -> Scoring:
     """Fit on training points and score every stored point (unobserved points get no score).
 
     Output columns: point_name, split, risk_score (probability of raised risk),
-    predicted_level ('raised' or 'low'), rule_level (the threshold rule).
+    predicted_level ('raised' or 'low'), rule_level (the threshold rule).  With
+    training points of one class only, every score is the share of raised ones.
+    ``evaluate`` measures the model on the held-out points.
     """
+    checkpoint_root(history.sparkSession)
     feats = point_features(history, early_share).checkpoint()
     train = feats.filter(F.col("split") == "train")
     pipeline = Pipeline(
@@ -94,12 +98,12 @@ def learned_risk_scores(points: DataFrame, history: DataFrame, early_share: floa
     auc = None
     if train.select("label").distinct().count() < 2:
         model = None
-        scored = feats.withColumn("risk_score", F.col("label"))
+        scored = feats.withColumn("risk_score", train.select(F.avg("label")).scalar())
     else:
         model = pipeline.fit(train)
         scored = model.transform(feats).withColumn("risk_score", vector_to_array("probability")[1])
         holdout = model.transform(feats.filter(F.col("split") == "holdout"))
-        if holdout.select("label").distinct().count() == 2:
+        if evaluate and holdout.select("label").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(holdout)
     scores = points.select("point_name").join(scored.select("point_name", "split", "risk_score", "max_settlement"), "point_name", "left")
     scores = scores.select(

@@ -128,7 +128,8 @@ def nearby_pairs(points: DataFrame, distance_m: float = 500.0) -> DataFrame:
 def nearby_points(points: DataFrame, point_name: str = "GNSS-01", distance_m: float = 500.0) -> DataFrame:
     """Other points within ``distance_m`` of one named point, nearest first (2-decimal metres)."""
     anchor = points.filter(F.col("point_name") == F.lit(point_name))
-    pairs = radius_pairs(anchor, points, distance_m)
+    # Names are unique, so the anchor is one row.
+    pairs = radius_pairs(F.broadcast(anchor), points, distance_m)
     return pairs.select(
         F.col("nearby_point").alias("point_name"),
         "chainage",

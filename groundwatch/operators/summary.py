@@ -9,6 +9,8 @@ and results round half away from zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,8 +49,10 @@ def _reading_stats(history: DataFrame, final_rule: str) -> DataFrame:
     if final_rule == "min":
         aggs.append(round_half_up(F.min(exact(value)), 2).alias("final_settlement"))
     elif final_rule == "latest":
-        # The value of the reading with the greatest (date, id), even if null.
-        aggs.append(round2(F.max_by(value, F.struct("obs_date", "id"))).alias("final_settlement"))
+        # The value of the reading with the greatest (date, id), even if null.  Both in one
+        # number, since an aggregate that orders by a struct has to sort the whole history.
+        latest = F.unix_date("obs_date").cast("decimal(10,0)") * F.lit(Decimal(10) ** 19) + F.col("id")
+        aggs.append(round2(F.max_by(value, latest)).alias("final_settlement"))
     else:
         raise ValueError("final_rule must be 'min' or 'latest'")
     return history.filter(F.col("point_name").isNotNull()).groupBy("point_name").agg(*aggs)
@@ -222,31 +226,17 @@ def settlement_quantiles(history: DataFrame, probabilities=(0.5, 0.9, 0.95, 0.99
     return grid.select("q", F.element_at(qs, F.col("i") + 1).alias("value")).orderBy("q")
 
 
-def monthly_active_points(history: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct points read per calendar month.
+def monthly_active_points(history: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct points read per calendar month, in one scan.
 
-    Each task keeps a HyperLogLog++ sketch per month and the sketches are
-    merged, so no set of names is ever shuffled.  Months whose estimate is
-    below ``exact_below`` are recounted exactly (a distinct count over those
-    months only), which makes small counts exact; larger months keep the
-    estimate (relative error about ``rsd``).
+    Each task keeps a sketch of 2 ** ``precision`` registers per month, and the
+    sketches are merged: exact for some hundreds of points, within 1% or so beyond.
     """
     named = history.filter(F.col("point_name").isNotNull() & F.col("obs_date").isNotNull()).select(
         F.date_format("obs_date", "yyyy-MM").alias("month"), "point_name"
     )
-    estimate = named.groupBy("month").agg(F.approx_count_distinct("point_name", rsd).alias("_estimate"))
-    # One row per calendar month: bounded by the date range, not by the data volume.
-    small = estimate.filter(F.col("_estimate") < F.lit(exact_below)).select("month")
-    exact_counts = (
-        named.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("point_name").alias("_exact"))
-    )
-    return (
-        estimate.join(exact_counts, "month", "left")
-        .select("month", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("active_points"))
-        .orderBy("month")
-    )
+    sketches = named.groupBy("month").agg(F.hll_sketch_agg("point_name", precision).alias("_names"))
+    return sketches.select("month", F.hll_sketch_estimate("_names").alias("active_points")).orderBy("month")
 
 
 def settlement_velocity(history: DataFrame, min_readings: int = 2) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundwatch.operators import cleaning, merge, quality, risk, roads, series, spatial, summary, zones
 from groundwatch.operators import scoring
@@ -30,16 +31,8 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-# Tables whose rows carry heavy row-wise work (text parsing, vertex projection).
-_PARSED = {POINT_FEED, READING_FEED, ROADS}
-
-
-def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name, spread=name in _PARSED)
-
-
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [_read(spark, tables_dir, n) for n in names]
+    return [read_table(spark, tables_dir, n) for n in names]
 
 
 def _stats(spark: SparkSession, tables_dir: str, final_rule: str = "min") -> DataFrame:
@@ -53,16 +46,18 @@ def _levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Stored-table analysis ------------------------------------------------------
 
-# The points with the greatest unrounded maximum settlement, over the stored
-# tables registered as views; :k is a named parameter.  Points whose readings
-# are all null have no maximum and are left out.
+# The points that have settled most, by unrounded maximum.  Readings shrink to one
+# row per point before they meet the points; a point without a value is left out.
 TOP_POINTS_SQL = """
-SELECT s.point_name, s.chainage, MAX(o.cumulative_settlement) AS max_settlement
-FROM monitor_points s
-JOIN settlement_history o ON s.point_name = o.point_name
-GROUP BY s.point_name, s.chainage
-HAVING MAX(o.cumulative_settlement) IS NOT NULL
-ORDER BY max_settlement DESC, s.point_name
+WITH peaks AS (
+    SELECT point_name, max(cumulative_settlement) AS max_settlement
+    FROM settlement_history
+    WHERE cumulative_settlement IS NOT NULL
+    GROUP BY point_name
+)
+SELECT point_name, monitor_points.chainage, peaks.max_settlement
+FROM peaks INNER JOIN monitor_points USING (point_name)
+ORDER BY peaks.max_settlement DESC, point_name ASC
 LIMIT :k
 """
 
@@ -72,7 +67,6 @@ def table_query(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return sql_tables.table_query(spark, tables_dir, [POINTS, HISTORY], TOP_POINTS_SQL, {"k": int(k)})
 
 
-
 def point_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored point joined to its readings (points without readings kept)."""
     return summary.point_observations(*_tables(spark, tables_dir, POINTS, HISTORY))
@@ -212,12 +206,16 @@ def road_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbour_risk(spark: SparkSession, tables_dir: str, distance_m: float = 500.0) -> DataFrame:
     """Neighbours of each high-risk point within distance_m, with their levels."""
     points = read_table(spark, tables_dir, POINTS)
-    return risk.neighbour_risk(_levels(spark, tables_dir), spatial.nearby_pairs(points, distance_m))
+    checkpoint_root(spark)
+    levels = _levels(spark, tables_dir).checkpoint()
+    high = points.join(levels.filter(F.col("risk_level") == "high"), "point_name", "left_semi")
+    return risk.neighbour_risk(levels, spatial.radius_pairs(high, points, distance_m))
 
 
 def risk_zones(spark: SparkSession, tables_dir: str, distance_m: float = 500.0) -> DataFrame:
     """Connected zones of medium- and high-risk points linked within distance_m."""
     points = read_table(spark, tables_dir, POINTS)
+    checkpoint_root(spark)
     levels = _levels(spark, tables_dir).checkpoint()
     # Links through low-risk points do not count, so pairs are searched among raised points only.
     pairs = spatial.nearby_pairs(points.join(zones.raised_points(levels), "point_name", "left_semi"), distance_m)
@@ -227,7 +225,7 @@ def risk_zones(spark: SparkSession, tables_dir: str, distance_m: float = 500.0)
 def learned_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk scores from a model trained on early readings to predict raised final settlement."""
     points, history = _tables(spark, tables_dir, POINTS, HISTORY)
-    return scoring.learned_risk_scores(points, history).scores
+    return scoring.learned_risk_scores(points, history, evaluate=False).scores
 
 
 def sft_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +265,7 @@ def nearby_pairs(spark: SparkSession, tables_dir: str, distance_m: float = 500.0
 
 def road_lengths(spark: SparkSession, tables_dir: str, zone: int = 48) -> DataFrame:
     """UTM length and vertex count per road."""
-    return roads.road_lengths(_read(spark, tables_dir, ROADS), zone)
+    return roads.road_lengths(read_table(spark, tables_dir, ROADS), zone)
 
 
 def road_point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,12 +276,12 @@ def road_point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_main_road(spark: SparkSession, tables_dir: str, min_length: float = 100.0) -> DataFrame:
     """The longest main-class road."""
-    return roads.select_main_road(roads.road_lengths(_read(spark, tables_dir, ROADS)), min_length)
+    return roads.select_main_road(roads.road_lengths(roads.main_roads(read_table(spark, tables_dir, ROADS))), min_length)
 
 
 def place_survey_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evenly spaced survey points along every road."""
-    return roads.place_survey_points(_read(spark, tables_dir, ROADS))
+    return roads.place_survey_points(read_table(spark, tables_dir, ROADS))
 
 
 def observation_schedule(spark: SparkSession, tables_dir: str, start_date: str = "2024-01-01", periods: int = 12) -> DataFrame:
@@ -302,22 +300,22 @@ def normalize_point_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed numeric cells of every delivered reading line."""
-    return cleaning.coerce_reading_numbers(_read(spark, tables_dir, READING_FEED))
+    return cleaning.coerce_reading_numbers(read_table(spark, tables_dir, READING_FEED))
 
 
 def parse_obs_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed date of every delivered reading line."""
-    return cleaning.parse_reading_dates(_read(spark, tables_dir, READING_FEED))
+    return cleaning.parse_reading_dates(read_table(spark, tables_dir, READING_FEED))
 
 
 def clean_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned delivered points, one per point name."""
-    return cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).rows.select(*POINT_FIELDS)
+    return cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED)).rows.select(*POINT_FIELDS)
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned delivered readings, one per point and date."""
-    return cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS)
+    return cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS)
 
 
 def cleaning_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +332,7 @@ def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned points breaking the point table's rules."""
-    rows = cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).rows
+    rows = cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED)).rows
     return quality.point_constraint_violations(rows)
 
 
@@ -342,7 +340,7 @@ def reading_constraint_violations(spark: SparkSession, tables_dir: str) -> DataF
     """Cleaned readings breaking the history table's rules."""
     # The row rules and the repeated-key check each read the rows, so they are cleaned once.
     checkpoint_root(spark)
-    rows = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS).checkpoint()
+    rows = cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED)).rows.select(*READING_FIELDS).checkpoint()
     return quality.reading_constraint_violations(rows)
 
 
@@ -354,12 +352,12 @@ def orphan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each delivered reading file arrives relative to its readings."""
-    return quality.delivery_lateness(_read(spark, tables_dir, READING_FEED))
+    return quality.delivery_lateness(read_table(spark, tables_dir, READING_FEED))
 
 
 def batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, blank keys, bad dates, bad numbers and duplicate keys per delivered file."""
-    return quality.batch_quality(_read(spark, tables_dir, READING_FEED))
+    return quality.batch_quality(read_table(spark, tables_dir, READING_FEED))
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,24 +386,28 @@ def duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality report of a point load over the cleaned points."""
-    cleaned = cleaning.clean_points(_read(spark, tables_dir, POINT_FEED)).materialize()
-    generated_at = _now().strftime("%Y-%m-%dT%H:%M:%S")
-    return quality.quality_report(
-        cleaned.rows.select(*POINT_FIELDS), "survey_points", generated_at, table_path(tables_dir, POINT_FEED),
+    """Quality report of a point load over the cleaned points, also written as a JSON file."""
+    now = _now()
+    cleaned = cleaning.clean_points(read_table(spark, tables_dir, POINT_FEED)).materialize()
+    report = quality.quality_report(
+        cleaned.rows.select(*POINT_FIELDS), "survey_points", loads.run_stamp(now)[0], table_path(tables_dir, POINT_FEED),
         ["point_name"], cleaned.notes.select("dropped_rows", "deduped_rows"),
-    )
+    ).checkpoint()
+    loads.write_report(report, run_folder(spark, "reports"), "survey_points", now)
+    return report
 
 
 def quality_report_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality report of a reading load over the cleaned readings."""
-    cleaned = cleaning.clean_observations(_read(spark, tables_dir, READING_FEED)).materialize()
-    generated_at = _now().strftime("%Y-%m-%dT%H:%M:%S")
-    return quality.quality_report(
-        cleaned.rows.select(*READING_FIELDS, READING_EXTRA), "settlement_observations", generated_at,
+    """Quality report of a reading load over the cleaned readings, also written as a JSON file."""
+    now = _now()
+    cleaned = cleaning.clean_observations(read_table(spark, tables_dir, READING_FEED)).materialize()
+    report = quality.quality_report(
+        cleaned.rows.select(*READING_FIELDS, READING_EXTRA), "settlement_observations", loads.run_stamp(now)[0],
         table_path(tables_dir, READING_FEED), ["point_name", "obs_date"],
         cleaned.notes.select("dropped_rows", "deduped_rows", "blank_key_rows"),
-    )
+    ).checkpoint()
+    loads.write_report(report, run_folder(spark, "reports"), "settlement_observations", now)
+    return report
 
 
 def feed_quality_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +450,7 @@ def _store(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[TableSto
 def import_points(spark: SparkSession, tables_dir: str, cascade: bool = True) -> DataFrame:
     """Full refresh of the points from the point feed; returns the stored points."""
     store, folder = _store(spark, tables_dir, "import-points")
-    feed = _read(spark, tables_dir, POINT_FEED)
+    feed = read_table(spark, tables_dir, POINT_FEED)
     loads.import_points(store, feed, _now(), f"{folder}/reports", cascade, table_path(tables_dir, POINT_FEED))
     return loads.with_geometry(store.read(POINTS))
 
@@ -456,7 +458,7 @@ def import_points(spark: SparkSession, tables_dir: str, cascade: bool = True) ->
 def import_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated upsert of the reading feed into the history; returns the stored history."""
     store, folder = _store(spark, tables_dir, "import-observations")
-    feed = _read(spark, tables_dir, READING_FEED)
+    feed = read_table(spark, tables_dir, READING_FEED)
     loads.import_observations(store, feed, _now(), f"{folder}/reports", table_path(tables_dir, READING_FEED))
     return store.read(HISTORY)
 
@@ -497,7 +499,7 @@ def chart_data_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main road, its survey points and their schedule, written as CSV."""
-    return reports.survey_layout(_read(spark, tables_dir, ROADS), run_folder(spark, "survey-layout"))
+    return reports.survey_layout(read_table(spark, tables_dir, ROADS), run_folder(spark, "survey-layout"))
 
 
 def jsonl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,8 +533,8 @@ def _drain(query) -> None:
 def stream_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts (rate of 5 mm or more) on the latest delivered version of each reading."""
     folder = run_folder(spark, "stream-alerts")
-    stream = streams.reading_file_stream(spark, tables_dir, f"{READING_FEED}.parquet")
-    versions = streams.latest_versions(stream, spark.sparkContext.defaultParallelism)
+    stream = streams.reading_table_stream(spark, table_path(tables_dir, READING_FEED))
+    versions = streams.latest_versions(stream)
     _drain(streams.start_latest_versions(versions, f"{folder}/log", f"{folder}/checkpoint"))
     return streams.rate_alerts(spark, f"{folder}/log")
 
@@ -540,8 +542,8 @@ def stream_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-point summary over the latest delivered version of each reading."""
     folder = run_folder(spark, "stream-summary")
-    stream = streams.reading_file_stream(spark, tables_dir, f"{READING_FEED}.parquet")
-    versions = streams.latest_versions(stream, spark.sparkContext.defaultParallelism)
+    stream = streams.reading_table_stream(spark, table_path(tables_dir, READING_FEED))
+    versions = streams.latest_versions(stream)
     _drain(streams.start_latest_versions(versions, f"{folder}/log", f"{folder}/checkpoint"))
     return streams.point_summary(spark, f"{folder}/log")
 
@@ -550,7 +552,7 @@ def stream_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     """The history after ingesting each accepted delivered file exactly once, in order."""
     folder = run_folder(spark, "stream-ingest")
     points, history = _tables(spark, tables_dir, POINTS, HISTORY)
-    stream = streams.reading_file_stream(spark, tables_dir, f"{READING_FEED}.parquet")
+    stream = streams.reading_table_stream(spark, table_path(tables_dir, READING_FEED))
     dirs = streams.IngestFolders(f"{folder}/accepted", f"{folder}/quarantine")
     _drain(streams.start_ingest(stream, points, dirs, f"{folder}/checkpoint"))
     return streams.ingested_history(spark, history, dirs.accepted, _now())

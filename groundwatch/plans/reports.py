@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from groundwatch.operators import risk, roads, spatial, summary
 from groundwatch.plans.loads import daily_import, run_stamp
 from groundwatch.schemas import HISTORY, POINTS
+from groundwatch.session import checkpoint_root
 from groundwatch.sources.files import write_csv, write_json
 from groundwatch.sources.store import TableStore
 
@@ -30,7 +31,8 @@ def worst_point_report(points: DataFrame, history: DataFrame, k: int = 10, dista
     The worst point stays a one-row DataFrame broadcast into both side queries,
     so nothing passes through the Spark driver.  With no observed point all three are empty.
     """
-    top = summary.top_settlement(summary.point_stats(points, history, "min"), k)
+    checkpoint_root(points.sparkSession)
+    top = summary.top_settlement(summary.point_stats(points, history, "min"), k).checkpoint()
     worst = top.filter(F.col("rank") == 1).select("point_name")
     trend = (
         history.join(F.broadcast(worst), "point_name")
@@ -39,7 +41,7 @@ def worst_point_report(points: DataFrame, history: DataFrame, k: int = 10, dista
     )
     anchor = points.join(F.broadcast(worst), "point_name")
     nearby = (
-        spatial.radius_pairs(anchor, points, distance_m)
+        spatial.radius_pairs(F.broadcast(anchor), points, distance_m)
         .select(F.col("nearby_point").alias("point_name"), "chainage", F.round("distance_m", 2).alias("distance_m"), F.col("distance_m").alias("_d"))
         .orderBy("_d", "point_name")
         .drop("_d")
@@ -49,7 +51,8 @@ def worst_point_report(points: DataFrame, history: DataFrame, k: int = 10, dista
 
 def chart_data(points: DataFrame, history: DataFrame, n_curves: int = 6) -> dict[str, DataFrame]:
     """The data behind the two charts: the distribution of per-point maxima and the curves."""
-    stats = summary.point_stats(points, history, "min")
+    checkpoint_root(points.sparkSession)
+    stats = summary.point_stats(points, history, "min").checkpoint()
     return {
         "settlement_histogram": summary.settlement_histogram(stats),
         "settlement_ranking": summary.settlement_ranking(stats),
@@ -92,7 +95,7 @@ def survey_layout(road_table: DataFrame, out_dir: str, interval: int = 50, start
     Fails (writing nothing) when no road is of a main class.  Returns one row
     per placed point and period.
     """
-    main = roads.select_main_road(roads.road_lengths(road_table)).select("road_id")
+    main = roads.select_main_road(roads.road_lengths(roads.main_roads(road_table))).select("road_id")
     road = road_table.join(F.broadcast(main), "road_id", "left_semi")
     placed = roads.place_survey_points(road, interval, start_chainage, max_points).checkpoint()
     plan = roads.observation_schedule(placed.select("road_id", "point_name", "chainage", "x_coord", "y_coord"), start_date, periods)

@@ -29,8 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groundwatch.operators.cleaning import clean_observations, prepare_readings
 from groundwatch.operators.merge import upsert_observations
 from groundwatch.operators.quality import orphans
-from groundwatch.session import checkpoint_root
-from groundwatch.sources.tables import spread_rows
+from groundwatch.session import checkpoint_root, hadoop_path
 from groundwatch.schemas import HISTORY_COLUMNS, MAX_POINT_NAME, MAX_REMARK, READING_FEED_SCHEMA, READING_FIELDS
 
 KEY = ["point_name", "obs_date"]
@@ -44,25 +43,25 @@ def reading_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
+def reading_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of the reading lines at ``path``: a folder of part files, or one file."""
+    fs, where = hadoop_path(spark, path)
+    if fs.getFileStatus(where).isDirectory():
+        return reading_file_stream(spark, path)
+    return reading_file_stream(spark, where.getParent().toString(), where.getName())
+
+
 def _write_epoch(df: DataFrame, log_dir: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/epoch={epoch_id:012d}")
 
 
-def latest_versions(stream: DataFrame, partitions: int | None = None) -> DataFrame:
+def latest_versions(stream: DataFrame) -> DataFrame:
     """Per key, the delivered version latest in input order (received_at, batch_id, line_no).
 
     Rows are cleaned row by row first (key, date and numbers), and rows with a
     blank key or an unreadable date are left out, as batch cleaning does.
-    ``partitions`` spreads each micro-batch round-robin before parsing, for
-    deliveries that arrive as few large files.
     """
-    if partitions:
-        parsed = prepare_readings(stream.repartition(int(partitions)))
-        # A filter is never moved below a generator whose output it reads, so this
-        # one-row inline keeps parsing after the redistribution instead of in the scan.
-        rows = parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).filter("_usable")
-    else:
-        rows = prepare_readings(stream).filter("_usable")
+    rows = prepare_readings(stream).filter("_usable")
     version = F.struct(
         "received_at", "batch_id", "line_no", "period", "settlement_rate", "cumulative_settlement", "remark"
     )
@@ -120,8 +119,7 @@ def start_ingest(stream: DataFrame, points: DataFrame, folders: IngestFolders, c
     batch_id and the rules broken go to the quarantine log.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spread = spread_rows(batch)
-        cleaned = clean_observations(spread, within=["batch_id"]).rows
+        cleaned = clean_observations(batch, within=["batch_id"]).rows
         cleaned = cleaned.select("batch_id", "received_at", *READING_FIELDS).persist()
         # Keys are unique within a file after cleaning; the remaining rules are per row.
         broken = reduce(
@@ -139,8 +137,6 @@ def start_ingest(stream: DataFrame, points: DataFrame, folders: IngestFolders, c
         accepted = cleaned.join(rejected.select("batch_id"), "batch_id", "left_anti")
         _write_epoch(accepted, folders.accepted, epoch_id)
         cleaned.unpersist()
-        if spread is not batch:
-            spread.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if trigger:

@@ -210,3 +210,16 @@ def test_road_point_coverage(spark, tables_small):
         else:
             assert r.planned_points == min(50, max(1, int(r.length_m) // 50))
             assert abs(r.coverage - r.monitored_points / r.planned_points) < 1e-12
+
+
+def test_every_road_gets_each_planned_point_once(spark):
+    # Equal slanted steps, whose running lengths round differently when taken apart again.
+    rows = [(i, "r", "primary", [(108.0 + k * (i + 1) * 1e-6, 36.0 + k * (i + 3) * 1e-6) for k in range(2 + i % 60)]) for i in range(1500)]
+    df = spark.createDataFrame(rows, "road_id long, name string, fclass string, vertices array<struct<lon:double,lat:double>>")
+    lengths = {r.road_id: r.length_m for r in roads.road_lengths(df).collect()}
+    placed = {}
+    for r in roads.place_survey_points(df).collect():
+        placed.setdefault(r.road_id, []).append(r.point_name)
+    for road, length in lengths.items():
+        n = min(50, max(1, int(length) // 50))
+        assert sorted(placed[road]) == [f"SP-{i:02d}" for i in range(1, n + 1)]

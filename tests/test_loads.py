@@ -9,8 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from groundwatch.operators import merge
-from groundwatch.plans import loads
+from groundwatch.plans import jobs, loads
 from groundwatch.schemas import HISTORY, HISTORY_SCHEMA, POINTS, POINTS_SCHEMA
+from groundwatch.sources.files import read_delivered_csv, write_csv
 from groundwatch.sources.store import TableStore
 from groundwatch.streaming import readings as streams
 
@@ -243,3 +244,28 @@ def test_full_run_loaded_path_writes_everything(spark):
                 "training/settlement_sft.jsonl", "training/settlement_eval.jsonl"):
         assert os.path.exists(f"{out}/{sub}/_SUCCESS"), sub
     assert any(p.startswith("quality_report__survey_points__") for p in os.listdir(f"{out}/reports"))
+
+
+def test_commit_after_a_stopped_write(spark):
+    store, root = _store(spark, _points_rows(), _history(spark))
+    _history(spark).limit(1).write.parquet(f"{root}/{HISTORY}/v00000003")  # left behind, never committed
+    assert store.read(HISTORY).count() == 3
+    store.commit(HISTORY, _history(spark).limit(2))
+    assert store.read(HISTORY).count() == 2 and store.read(POINTS).count() == 3
+
+
+def test_points_load_from_a_scanned_csv_file(spark):
+    store, root = _store(spark, _points_rows(), _history(spark))
+    rows = [("A", "K0+1", "108.5", "36.1", "1", "old"), ("A", "K0+1", "108.5", "36.1", "1", "new\nline")]
+    feed = spark.createDataFrame(rows, "point_name string, chainage string, x_coord string, y_coord string, h_initial string, point_type string")
+    scanned = read_delivered_csv(spark, write_csv(feed.coalesce(1), f"{root}/csv"))
+    assert loads.import_points(store, scanned, RUN, f"{root}/reports").status == "loaded"
+    assert [r.point_type for r in store.read(POINTS).collect()] == ["new\nline"]
+
+
+def test_streams_read_one_file_and_a_folder_alike(spark, tables_small):
+    feed = spark.read.parquet(f"{tables_small}/reading_feed.parquet")
+    work = tempfile.mkdtemp(prefix="parts-")
+    feed.repartition(3).write.parquet(f"{work}/reading_feed.parquet")
+    one, many = (jobs.stream_point_summary(spark, folder).collect() for folder in (tables_small, work))
+    assert one and sorted(map(tuple, one)) == sorted(map(tuple, many))

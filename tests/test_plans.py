@@ -53,3 +53,22 @@ def test_scans_prune_columns_and_push_filters(spark, tables_small):
     assert "PushedFilters: [IsNotNull(point_name), EqualTo(point_name,GNSS-01)]" in plan
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "remark" not in schema and "created_at" not in schema and "period" not in schema
+
+
+def test_roads_are_not_read_whole_for_their_names(spark, tables_small):
+    scans = [line for line in _plan(jobs.road_risk_summary(spark, tables_small)).splitlines() if line.startswith("ReadSchema")]
+    assert any("fclass" in scan for scan in scans) and not any("vertices" in scan for scan in scans)
+
+
+def test_point_summary_hashes_the_history_without_sorting(spark, tables_small):
+    plan = _plan(jobs.summary_text(spark, tables_small))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_one_anchor_is_broadcast_whatever_the_table_size(spark, tables_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(jobs.nearby_points(spark, tables_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from groundwatch.operators import quality
 from groundwatch.plans import jobs, loads, reports
-from groundwatch.sources.files import write_csv, write_json
+from groundwatch.sources.files import read_csv_typed, read_delivered_csv, write_csv, write_json
 from groundwatch.sources.tables import read_table
 
 
@@ -19,11 +19,7 @@ def test_csv_round_trip_with_quotes_and_nulls(spark):
     rows = [("A,1", 'say "hi"', 1.5, None), ("B\nC", None, None, dt.date(2024, 1, 31)), ("D", "", 2.0, dt.date(2024, 2, 1))]
     df = spark.createDataFrame(rows, "a string, b string, x double, d date")
     path = write_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out")
-    # A field holding a newline spans lines, so this read allows multi-line records.
-    back = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd").schema(df.schema).csv(path)
-    )
+    back = read_csv_typed(spark, path, df.schema)
     got = sorted(back.collect(), key=lambda r: r.a)
     assert [r.a for r in got] == ["A,1", "B\nC", "D"]
     assert got[0].b == 'say "hi"' and got[0].d is None and got[1].d == dt.date(2024, 1, 31)
@@ -51,6 +47,7 @@ def test_quality_report_file_name_and_shape(spark):
     folder = tempfile.mkdtemp(prefix="reports-")
     path = loads.write_report(report, folder, "survey_points", t)
     assert os.path.basename(path) == "quality_report__survey_points__20250304_050607.json"
+    assert os.path.isfile(path)
     back = spark.read.json(path).first()
     assert back.dataset == "survey_points" and back.metrics.total_rows == 1 and back.primary_key == ["point_name"]
 
@@ -78,3 +75,21 @@ def test_worst_point_report_side_outputs(spark, tables_small):
     assert [r.obs_date for r in trend] == sorted(r.obs_date for r in trend)
     near = rep.nearby.collect()
     assert all(r.distance_m <= 5000.0 for r in near) and worst not in {r.point_name for r in near}
+
+
+def test_cells_with_newlines_stay_whole(spark):
+    rows = [(i, f"line {i}\nand more", 'a "quoted"\r\ncell' if i % 2 else None) for i in range(50)]
+    df = spark.createDataFrame(rows, "n int, a string, b string")
+    path = write_csv(df.coalesce(1), tempfile.mkdtemp(prefix="csv-") + "/out")
+    back = read_delivered_csv(spark, path).orderBy("input_order").collect()
+    assert [(int(r.n), r.a, r.b) for r in back] == rows
+
+
+def test_top_points_by_sql(spark, tables_small):
+    points = {r.point_name: r.chainage for r in read_table(spark, tables_small, "monitor_points").collect()}
+    peaks = {}
+    for r in read_table(spark, tables_small, "settlement_history").collect():
+        if r.point_name in points and r.cumulative_settlement is not None:
+            peaks[r.point_name] = max(peaks.get(r.point_name, r.cumulative_settlement), r.cumulative_settlement)
+    want = sorted(peaks.items(), key=lambda p: (-p[1], p[0]))[:7]
+    assert [tuple(r) for r in jobs.table_query(spark, tables_small, 7).collect()] == [(n, points[n], v) for n, v in want]
