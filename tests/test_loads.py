@@ -81,9 +81,9 @@ def test_import_observations_replay_and_rejection(spark):
     reports = [p for p in os.listdir(f"{root}/reports") if p.startswith("quality_report__settlement_observations__")]
     assert len(reports) == 2
     orphan = spark.createDataFrame([(8, 1, dt.datetime(2024, 3, 1), "ZZ", "2024-01-03", "1", "1", "1", None, None)], READING_FEED)
-    before = store.current_path(HISTORY)
+    before = store.current_paths(HISTORY)
     res3 = loads.import_observations(store, orphan, RUN, f"{root}/reports")
-    assert res3.status == "rejected" and store.current_path(HISTORY) == before
+    assert res3.status == "rejected" and store.current_paths(HISTORY) == before
     assert {r.rule for r in res3.violations.collect()} == {"orphan"}
 
 
@@ -97,9 +97,9 @@ def test_import_points_cascade_and_rejection(spark):
     res = loads.import_points(store, good, RUN, f"{root}/reports", cascade=True)
     assert store.read(HISTORY).count() == 0
     bad = spark.createDataFrame([(2, 1, t, "X" * 21, "K0+1", "1", "1", "1", "p")], POINT_FEED)
-    before = store.current_path(POINTS)
+    before = store.current_paths(POINTS)
     res = loads.import_points(store, bad, RUN, f"{root}/reports")
-    assert res.status == "rejected" and store.current_path(POINTS) == before
+    assert res.status == "rejected" and store.current_paths(POINTS) == before
 
 
 def test_daily_import_stops_at_rejection(spark):
@@ -254,6 +254,29 @@ def test_commit_after_a_stopped_write(spark):
     assert store.read(HISTORY).count() == 2 and store.read(POINTS).count() == 3
 
 
+def test_reading_load_writes_only_the_months_it_touches(spark):
+    store, root = _store(spark, _points_rows(), _history(spark))
+    t = dt.datetime(2024, 5, 1)
+
+    def load(*readings):
+        rows = [(7, i, t, "A", date, "1", rate, rate, None, None) for i, (date, rate) in enumerate(readings)]
+        result = loads.import_observations(store, spark.createDataFrame(rows, READING_FEED), RUN, f"{root}/reports")
+        assert result.status == "loaded"
+        return [os.path.basename(path) for path in result.written]
+
+    load(("2031-03-01", "1.0"), ("2031-04-01", "2.0"))  # The first load stores all months apart.
+    before = {(r.point_name, r.obs_date): r for r in store.read(HISTORY).collect()}
+    assert len(before) == 5
+    assert load(("2031-04-01", "3.0"), ("2031-04-02", "4.0")) == ["month=2031-04"]
+    assert load(("2031-05-01", "5.0")) == ["month=2031-05"]
+    rows = store.read(HISTORY).collect()
+    after = {(r.point_name, r.obs_date): r for r in rows}
+    changed = {key[1] for key, row in after.items() if row != before.get(key)}
+    assert changed == {dt.date(2031, 4, 1), dt.date(2031, 4, 2), dt.date(2031, 5, 1)}
+    assert after["A", dt.date(2031, 4, 1)].id == before["A", dt.date(2031, 4, 1)].id
+    assert len(rows) == len(after) == len({r.id for r in rows}) == 7
+
+
 def test_points_load_from_a_scanned_csv_file(spark):
     store, root = _store(spark, _points_rows(), _history(spark))
     rows = [("A", "K0+1", "108.5", "36.1", "1", "old"), ("A", "K0+1", "108.5", "36.1", "1", "new\nline")]
