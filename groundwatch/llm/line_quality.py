@@ -1,16 +1,17 @@
 """Quality rules: statistics of each text, and lines that too many documents of a host share.
 
-Lines are compared by a hash of their normalised form.  A line's documents are
-counted per host by what surrounds it: copies of one document, exact or nearly
-so, mostly have the same neighbouring content and count once, while a footer that
-unrelated documents carry counts for each of them.  Lines above the limits are
-removed, and a document that has lost most of its words to this is rejected.
+Lines are compared by a hash of their normalised form, and a line's distinct
+documents are counted per host.  Equal texts are one document.  So are near copies:
+texts with hardly a word outside the lines, or edited forms of the lines, that many
+others have.  They count once for the longest such line.  Lines above the limits
+are removed, and a document that has lost most of its words to this is rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,10 @@ from groundwatch.llm.text import kept, text_batches, utf8, window_hashes, word_h
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-LINE = "array<struct<hash:long,words:int,beside:long>>"
+LINE = "array<struct<hash:long,words:int,samples:array<long>>>"
+# Runs of so many words are sampled from each line; an edited line keeps most of its samples.
+RUN = 4
+SAMPLES = np.random.default_rng(RUN).integers(1 << 63, size=4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -33,7 +37,8 @@ class Limits:
     A line goes if more documents of its host than ``line_documents``, and than
     ``line_share`` of them, carry it.  A document is rejected with fewer words
     than ``words``, with more than ``repeated`` of them in repeated three-word
-    windows, or if less than ``stay`` of them stay when shared lines go.
+    windows, or if less than ``stay`` of them stay when shared lines go.  With less
+    than ``own`` of its words in lines unlike the common ones it is a near copy.
     """
 
     words: int = 50
@@ -41,6 +46,7 @@ class Limits:
     line_documents: int = 20
     line_share: float = 0.005
     stay: float = 0.3
+    own: float = 0.08
 
 
 def repeated_words(hashes: np.ndarray, width: int = 3) -> int:
@@ -74,14 +80,24 @@ def line_hash(line: bytes) -> int | None:
     return xxh3_64_intdigest(b" ".join(words)) - (1 << 63) if words else None
 
 
-def distinct_lines(text: bytes) -> list[tuple[int, int, int]]:
-    """Each distinct normalised line: its hash, the words in all its copies, and the smallest hash of another line."""
-    words: dict[int, int] = {}
-    for line in text.split(b"\n"):
-        if (key := line_hash(line)) is not None:
-            words[key] = words.get(key, 0) + len(line.split())
-    least = sorted(words)[:2]
-    return [(key, n, next((x for x in least if x != key), 0)) for key, n in words.items()]
+def distinct_lines(text: bytes) -> list[tuple[int, int, list[int]]]:
+    """Each distinct normalised line: its hash, the words in all its copies, and hashes of runs of words drawn from it."""
+    lines = [words for line in text.lower().split(b"\n") if (words := line.split())]
+    if not lines:
+        return []
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends = np.cumsum(sizes)
+    runs = window_hashes(word_hashes(chain.from_iterable(lines)), RUN)
+    # A run that reaches into the next line is never drawn.
+    inside = np.repeat(ends, sizes)[: len(runs)] - np.arange(len(runs)) >= RUN
+    drawn = np.full((len(SAMPLES), ends[-1]), np.iinfo(np.uint64).max)
+    drawn[:, : len(runs)] = np.where(inside, runs * SAMPLES[:, None], drawn[:, : len(runs)])
+    samples = np.minimum.reduceat(drawn, ends - sizes, axis=1).T.view(np.int64).tolist()
+    found: dict[int, tuple[int, list[int]]] = {}
+    for words, sample in zip(lines, samples):
+        key = xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
+        found[key] = (found.get(key, (0,))[0] + len(words), sample if len(words) >= RUN else [])
+    return [(key, n, sample) for key, (n, sample) in found.items()]
 
 
 def quality_verdicts(docs: DataFrame, limits: Limits = Limits(), key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
@@ -95,35 +111,50 @@ def quality_verdicts(docs: DataFrame, limits: Limits = Limits(), key: str = "doc
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "_text"):
             columns = [pa.array(c, pa.int64()) for c in zip(*map(text_statistics, texts))] or [pa.array([], pa.int64())] * 5
-            lines = [[{"hash": h, "words": n, "beside": b} for h, n, b in distinct_lines(t)] for t in texts]
-            kind = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("beside", pa.int64())]))
-            names = [*batch.schema.names[:2], *(s.split()[0] for s in STATISTICS.split(", ")), "_lines"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(lines, kind)], names=names)
+            lines = [[{"hash": h, "words": n, "samples": s} for h, n, s in distinct_lines(t)] for t in texts]
+            kind = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("samples", pa.list_(pa.int64()))]))
+            names = [*batch.schema.names[:2], *(s.split()[0] for s in STATISTICS.split(", ")), "_same", "_lines"]
+            same = pa.array([line_hash(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, same, pa.array(lines, kind)], names=names)
 
     kinds = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host")).schema
-    schema = f"_key {kinds['_key'].dataType.simpleString()}, _host {kinds['_host'].dataType.simpleString()}, {STATISTICS}, _lines {LINE}"
+    schema = f"_key {kinds['_key'].dataType.simpleString()}, _host {kinds['_host'].dataType.simpleString()}, {STATISTICS}, _same long, _lines {LINE}"
     rows = kept(
         docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"), utf8(text).alias("_text"))
         .mapInArrow(scanned, schema)
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    lines = rows.select("_row", F.coalesce(F.xxhash64("_host"), F.lit(0)).alias("host"), F.explode("_lines").alias("line")).select("_row", "host", "line.*")
-    sizes = rows.groupBy(F.xxhash64("_host").alias("host")).agg(F.count(F.lit(1)).alias("documents"))
-    shared = (
-        lines.groupBy("host", "hash", "beside")
-        .agg(F.count(F.lit(1)).alias("alike"))
-        .groupBy("host", "hash")
-        .agg(F.count(F.lit(1)).alias("carriers"), F.sum("alike").alias("copies"))
-        # Where few carriers have content of their own, they are near copies of some document.
-        .filter((F.col("carriers") > limits.line_documents) & (2 * F.col("carriers") > F.col("copies")))
-        .join(sizes, "host")
-        .filter(F.col("carriers") > limits.line_share * F.col("documents"))
-        .select("host", "hash")
+    host_hash = F.coalesce(F.xxhash64("_host"), F.lit(0)).alias("host")
+    lines = rows.select("_row", host_hash, F.col("_same").alias("document"), "n_words", F.explode("_lines").alias("line")).select("_row", "host", "document", "n_words", "line.*")
+    sizes = rows.groupBy(host_hash).agg(F.count(F.lit(1)).alias("documents"))
+
+    def common(found: DataFrame, what: str) -> DataFrame:
+        """The values of ``what`` that more distinct documents of a host have than the limits allow."""
+        carriers = found.select("host", what, "document").distinct().groupBy("host", what).agg(F.count(F.lit(1)).alias("carriers"))
+        above = carriers.filter(F.col("carriers") > limits.line_documents).join(sizes, "host")
+        return above.filter(F.col("carriers") > limits.line_share * F.col("documents")).select("host", what)
+
+    frequent = kept(lines.drop("samples").join(common(lines, "hash"), ["host", "hash"], "left_semi"))
+    # In the documents with such lines, what else is like a line of many others.
+    samples = lines.join(frequent.select("_row").distinct(), "_row", "left_semi").withColumn("sample", F.explode("samples"))
+    edited = samples.join(common(samples, "sample"), ["host", "sample"], "left_semi")
+    part = ["_row", "n_words", "hash", "words"]
+    alike = edited.select(*part, F.lit(False).alias("whole")).unionByName(frequent.select(*part, F.lit(True).alias("whole")))
+    longest = F.max(F.when(F.col("whole"), F.struct("words", "hash")))["hash"]
+    copies = (
+        alike.groupBy(*part)
+        .agg(F.max("whole").alias("whole"))
+        .groupBy("_row", "n_words")
+        .agg(F.sum("words").alias("alike"), longest.alias("longest"))
+        .filter(F.col("n_words") - F.col("alike") < limits.own * F.col("n_words"))
+        .select("_row", "longest")
     )
-    removed = lines.join(shared, ["host", "hash"], "left_semi").groupBy("_row").agg(F.sum("words").alias("n_removed"), F.collect_list("hash").alias("removed"))
+    counted = frequent.join(copies, "_row", "left").withColumn("document", F.coalesce("longest", "document"))
+    shared = common(counted, "hash")
+    removed = frequent.join(shared, ["host", "hash"], "left_semi").groupBy("_row").agg(F.sum("words").alias("n_removed"), F.collect_list("hash").alias("removed"))
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed", F.lit(0))
     failed = (n_words < limits.words) | (F.col("n_repeat_words") > limits.repeated * n_words)
-    return rows.drop("_lines", "_host").join(removed, "_row", "left").select(
+    return rows.drop("_lines", "_same", "_host").join(removed, "_row", "left").select(
         F.col("_key").alias(key),
         *(s.split()[0] for s in STATISTICS.split(", ")),
         failed.alias("base_failed"),

@@ -69,3 +69,22 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     texts = {r.doc_id: r.text for r in line_quality.keep_quality(docs).collect()}
     assert texts[0] == rows[0][1].split("\n")[0] and texts[300] == rows[-3][1] and len(texts) == 101
     assert line_quality.keep_quality(docs.limit(0), Limits()).count() == 0
+
+
+def test_lines_count_for_each_document_however_many_they_share(spark):
+    rng = random.Random(6)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    def edited(line):
+        return ["other" if rng.random() < 0.03 else w for w in line]
+
+    menu, article = [words(6) for _ in range(10)], [words(60) for _ in range(4)]
+    pages = [[*menu, words(60)] for _ in range(21)] + [[*menu, words(6)] for _ in range(30)]
+    copies = [[edited(line) for line in article] for _ in range(80)]
+    texts = ["\n".join(map(" ".join, page)) for page in pages + copies]
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.n_removed, r.kept) for r in line_quality.quality_verdicts(docs).collect()}
+    assert all(got[i] == (60, i < 21) for i in range(51))
+    assert all(got[i] == (0, True) for i in range(51, 131))
