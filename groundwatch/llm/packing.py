@@ -85,7 +85,7 @@ def pack_documents(docs: DataFrame, ranks: str, capacity: int = 2048, key: str =
     """Token sequences of all ``docs``: one row per piece of a document.
 
     A document is the ids of its text (see ``tokens``; ``ranks`` is the path of
-    the ranks file) and ``end_id``; a null text is empty.  The pieces after the
+    the ranks file, with the tokenizer file beside it) and ``end_id``; a null text is empty.  The pieces after the
     first of a cut document are ``capacity`` long.  Output: the key, ``piece``
     (from 0), ``start`` (the document's ids before it), ``length``, ``ids``
     (little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset``, its

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import json
+import re
 from array import array
 from functools import lru_cache
+from pathlib import Path
 
 # How this vocabulary's tokenizer cuts a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,8 +43,9 @@ class TokenEncoder:
     """Encode texts with the ranks file (``.tiktoken``) at ``path``.
 
     No token spans the border before a space that is followed by a visible
-    character, so a text is cut there and its words are encoded apart.  The
-    strings of special tokens are ordinary text.
+    character, so a text is cut there and its words are encoded apart.  The added
+    tokens of the tokenizer file (``.json``) beside it, such as the end of a text,
+    are single ids wherever they stand in a text.
     """
 
     def __init__(self, path: str):
@@ -51,12 +55,22 @@ class TokenEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._ordinary = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words = _Words(self._whole)
+        added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+        self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._ordinary(text)).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers."""
+        parts = self._cut(text)
+        if len(parts) == 1:
+            return self._plain(text)
+        return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             return self._whole(first) + b"".join(map(self._words.__getitem__, rest))

@@ -16,9 +16,7 @@ RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken
 def tokenizer():
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
 
 
 @settings(deadline=None, max_examples=300)
@@ -28,6 +26,12 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer, text):
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext| > <|endoftext|>."])
+def test_added_tokens_are_single_ids(tokenizer, text):
+    ids = np.frombuffer(tokens.token_encoder(RANKS)(text), "<u4").tolist()
+    assert 50256 in ids and ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(sizes=st.lists(st.integers(1, 40), min_size=1, max_size=120))
 def test_no_bin_overflows_and_few_are_used(sizes):
