@@ -5,7 +5,8 @@ flipped at random and a fast Hadamard transform, three times over.  A vector's
 bucket in a table is the signed axis that its turned image is nearest to (or one
 such axis for each of several rotations).  A query looks into its own bucket and
 those of its next nearest axes, and what it finds there is ranked by the exact
-distance of the original vectors.
+distance of the original vectors.  A query that finds too few there is compared
+with all vectors.
 
 Equal vectors are searched for once, however many rows share them, and buckets
 are compared in blocks, so that no task holds more than a block of vectors and
@@ -112,13 +113,33 @@ def _nearest_in_block(k: int):
     return ranked
 
 
+def _compared(asked: DataFrame, stored: DataFrame, place: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest nodes for each ``query`` among those that share a place with it."""
+    found = asked.groupBy(*place).cogroup(stored.groupBy(*place)).applyInArrow(_nearest_in_block(k), "query long, node long, score double")
+    # A node can be found in several places with the same distance.
+    near = found.groupBy("query", "node").agg(F.min("score").alias("score"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy("score", "node"))
+    return near.withColumn("place", best).filter(F.col("place") <= k).drop("place")
+
+
+def _compared_with_all(asked: DataFrame, nodes: DataFrame, block: int, k: int) -> DataFrame:
+    """The ``k`` nearest of all ``nodes`` for each node ``asked``, in pairs of blocks of about ``block`` vectors."""
+    mine, theirs = (F.lit(-(-df.count() // block)) for df in (asked, nodes))
+    dealt = lambda blocks: F.pmod(F.xxhash64("node"), blocks)
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+    asked = asked.select("node", "vector", dealt(mine).alias("part"), each(theirs).alias("block"))
+    stored = nodes.select("node", "vector", each(mine).alias("part"), dealt(theirs).alias("block"))
+    return _compared(asked, stored, ["part", "block"], k)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, conf: Tables = Tables(), key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each query row, by Euclidean distance, ties to the smaller key.
 
-    ``is_query`` picks the query rows; a row is never its own neighbour.  Keys are
-    unique integers.  Rows with a null key and vectors that are null, zero, or hold
-    null or non-finite components take no part, nor do vectors whose length is not
-    the commonest one.  Output: ``query_id``, ``rank`` (from 1), the key, ``score``.
+    A query gets fewer rows only if there are no more.  ``is_query`` picks the query
+    rows; a row is never its own neighbour.  Keys are unique integers.  Rows with a
+    null key and vectors that are null, zero, or hold null or non-finite components
+    take no part, nor do vectors whose length is not the commonest one.  Output:
+    ``query_id``, ``rank`` (from 1), the key, ``score``.
     """
     rows = vectors.filter(F.col(key).isNotNull() & usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -141,11 +162,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, conf:
 
     stored = dealt(stored, F.pmod(F.xxhash64("node"), "blocks"))
     asked = dealt(asked, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    found = asked.groupBy(*place).cogroup(stored.groupBy(*place)).applyInArrow(_nearest_in_block(k + 1), "query long, node long, score double")
-    # A node is found in several tables with the same distance.
-    near = found.groupBy("query", "node").agg(F.min("score").alias("score"))
-    best = Window.partitionBy("query").orderBy("score", "node")
-    near = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
+    near = kept(_compared(asked, stored, place, k + 1))
+    # Whoever found k rows besides its own needs no more.
+    served = near.join(members, "node").groupBy("query").count().filter(F.col("count") > k).select(F.col("query").alias("node"))
+    short = kept(nodes.filter("asks").join(served, "node", "left_anti").select("node", "vector"))
+    if not short.isEmpty():
+        others = near.join(short.select(F.col("node").alias("query")), "query", "left_anti")
+        near = others.unionByName(_compared_with_all(short, nodes, conf.block, k + 1))
     asking = rows.filter("asks").join(nodes.select("vector", F.col("node").alias("query")), "vector").select(F.col("id").alias("query_id"), "query")
     answers = asking.join(near.join(members, "node").select("query", "id", "score"), "query").filter(F.col("id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

@@ -56,3 +56,15 @@ def test_more_rotations_find_the_same_buckets_for_near_vectors():
     own = nearest.buckets(x, conf, 1)
     probed = nearest.buckets(x + 0.05 * rng.normal(size=x.shape), conf, 8)
     assert (probed == own).any(axis=2).mean() > 0.95
+
+
+def test_every_query_gets_k_rows_or_all_there_are(spark):
+    rng = np.random.default_rng(4)
+    few = dict(enumerate(rng.normal(size=(9, 64)).astype(np.float32)))
+    # One dense cluster, and queries far from it.
+    centre = rng.normal(size=64)
+    dense = {i: (centre + 0.01 * rng.normal(size=64) if i % 10 else rng.normal(size=64)).astype(np.float32) for i in range(300)}
+    for data, conf in ((few, Tables()), (dense, Tables(block=20))):
+        got, want = found(nearest.nearest_neighbours(frame(spark, data), F.col("vec_id") % 10 == 0, conf=conf)), exact(data, 10)
+        assert {q: len(r) for q, r in got.items()} == {q: len(r) for q, r in want.items()}
+    assert [i for i, _ in found(nearest.nearest_neighbours(frame(spark, few), F.col("vec_id") == 0))[0]] == [i for i, _ in exact(few, 10)[0]]
