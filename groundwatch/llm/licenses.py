@@ -28,7 +28,10 @@ WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
 
 @dataclass(frozen=True)
 class Template:
-    """A notice of ``license``; ``name`` holds the words that tell it from notices of the same form."""
+    """A notice of ``license``; ``name`` holds the words that tell it from notices of the same form.
+
+    They have to stand as far apart as in the notice: "GNU Lesser General" is not "GNU General".
+    """
 
     license: str
     text: str
@@ -64,6 +67,83 @@ TEMPLATES = (
     Template("CC-BY", "Licensed under CC BY 4.0.", "cc by"),
     Template("CC-BY-SA", "Licensed under CC BY-SA 4.0.", "cc sa"),
     Template("CC-BY-NC", "Licensed under CC BY-NC 4.0.", "cc nc"),
+    Template("AGPL", "This work is licensed under the GNU Affero General Public License, version 3.", "affero"),
+    Template(
+        "LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "lesser general",
+    ),
+    Template(
+        "LGPL",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "gnu library general",
+    ),
+    Template(
+        "AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "affero general",
+    ),
+    *(
+        Template(
+            license,
+            f"{title} Public License Version 3 Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+            "distribute verbatim copies of this license document, but changing it is not allowed.",
+            title,
+        )
+        for license, title in (("GPL", "GNU General"), ("LGPL", "GNU Lesser General"), ("AGPL", "GNU Affero General"))
+    ),
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution", "apache"),
+    Template(
+        "MPL-2.0",
+        "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, "
+        "contributes to the creation of, or owns Covered Software.",
+        "mozilla",
+    ),
+    Template(
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    Template("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License", "eclipse"),
+    Template(
+        "EPL",
+        "The accompanying program is provided under the terms of this Eclipse Public License (\"Agreement\"). Any use, reproduction "
+        "or distribution of the program constitutes recipient's acceptance of this agreement.",
+        "eclipse",
+    ),
+    Template(
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
+    Template("CC0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    Template(
+        "CC0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide.",
+    ),
+    Template(
+        "CC0",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined "
+        "below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of authorship and/or a database",
+    ),
+    Template(
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+        "any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, "
+        "including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    Template("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.", "boost"),
+    Template(
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the "
+        "Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so",
+    ),
 )
 
 
@@ -119,9 +199,15 @@ class LicenseScanner:
             codes = [self.codes[w] for w in ws]
             belongs = np.zeros(len(self.codes) + 1, bool)
             belongs[codes] = True
-            names = {self.codes[w] for w in WORDS.findall(template.name.lower().encode())}
+            names = [ws.index(w) for w in WORDS.findall(template.name.lower().encode())]
             self.templates.append((template.license, codes, belongs, names, max(1, int(np.ceil(coverage * len(codes) - 1e-9)))))
 
+    @staticmethod
+    def _named(pairs: list[tuple[int, int]], names: list[int]) -> bool:
+        """Whether the template's words at ``names`` all found a partner, as far apart as they are."""
+        partner = {j: i for i, j in pairs}
+        return all(j in partner for j in names) and len({partner[j] - j for j in names}) <= 1
+
     def __call__(self, text: bytes) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and end (excluded) of each notice; of overlapping ones the fullest, then the longest."""
         words = WORDS.findall(text.lower())
@@ -137,7 +223,7 @@ class LicenseScanner:
                 if start < done:
                     continue
                 pairs = patience_alignment(codes[start:start + reach].tolist(), template)
-                if len(pairs) >= enough and names <= {template[j] for _, j in pairs}:
+                if len(pairs) >= enough and self._named(pairs, names):
                     first, done = start + pairs[0][0], start + pairs[-1][0] + 1
                     found.append((len(pairs) / len(template), len(template), first, done, name))
         kept: list[tuple[str, float, int, int]] = []

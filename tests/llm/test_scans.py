@@ -33,6 +33,25 @@ def test_notices_are_found_in_whole_texts(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["MIT", "MIT"], 4: ["CC-BY-NC", "Apache-2.0"], 5: [], 6: []}
 
 
+def test_licences_of_one_family_are_told_apart():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    header = (
+        "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+        "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    title = "GNU {} PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+    for name, license in {"General": "GPL", "Lesser General": "LGPL", "Library General": "LGPL", "Affero General": "AGPL"}.items():
+        texts = [header.format(what, name, version) for what in ("program", "library", "file") for version in ("2", "2.1", "3")]
+        texts += [title.format(name.upper())] if name != "Library General" else []
+        assert [[n[0] for n in scan(t.encode())] for t in texts] == [[license]] * len(texts)
+
+
+def test_every_template_is_found_as_its_own_licence():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    assert [[n[0] for n in scan(t.text.encode())] for t in licenses.TEMPLATES] == [[t.license] for t in licenses.TEMPLATES]
+    assert {"ISC", "EPL", "Unlicense", "CC0", "Zlib", "BSL-1.0"} <= {t.license for t in licenses.TEMPLATES}
+
+
 def finding(i):
     """A made-up finding: hashes under a credential's name are secrets, digests are not."""
     digest = hashlib.sha1(str(i).encode()).hexdigest()
