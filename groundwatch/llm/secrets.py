@@ -19,7 +19,14 @@ from groundwatch.llm.matches import pattern_matches
 from groundwatch.llm.text import kept
 
 # Matches start at the start of a run; the loop gives nothing back, so long runs stay cheap.
-CANDIDATE = {"secret": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}+", "[A-Za-z0-9+/_=-]{16}")}
+# Equals signs only pad the end: a run with a value right after them is the name of that value.
+RUN = "[A-Za-z0-9+/_-]"
+CANDIDATE = {
+    "secret": (
+        rf"(?<!{RUN})(?=[A-Za-z+/_-]{{0,64}}[0-9])(?={RUN}{{14}}(?:{RUN}{{2}}|{RUN}=|==)){RUN}++(?:=++(?![\"'`]?{RUN})|(?!=))",
+        rf"{RUN}{{14}}[A-Za-z0-9+/_=-]{{2}}",
+    )
+}
 
 # Words that names and placeholders are made of.
 COMMON_WORDS = (

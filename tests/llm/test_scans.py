@@ -55,7 +55,7 @@ def test_every_template_is_found_as_its_own_licence():
 def finding(i):
     """A made-up finding: hashes under a credential's name are secrets, digests are not."""
     digest = hashlib.sha1(str(i).encode()).hexdigest()
-    return (digest, 'token = "', '"', "src/a", True) if i % 2 else (digest, "commit ", " ", "src/a", False)
+    return (digest, ('token = "', "API_KEY=")[i // 2 % 2], '"', "src/a", True) if i % 2 else (digest, "commit ", " ", "src/a", False)
 
 
 def test_held_out_findings_and_texts(spark):
@@ -67,3 +67,11 @@ def test_held_out_findings_and_texts(spark):
     texts = [None, "", f'é token = "{key}" and commit {key}', "a" * 100_000]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
     assert [(r.doc_id, r.start, r.end) for r in secrets.find_secrets(docs, forest).collect()] == [(2, 11, 51)]
+    # Made-up settings: the name and the equals sign are no part of the secret.
+    names = ["API_KEY=", "export AWS_S3_SECRET_KEY_2=", "https://example.org/?token=", 'SECRET_KEY_NUMBER_1="', "password: "]
+    values = [key, "Zm9vYmFyMTIzNDU2Nzg5MGFiY2Q=", "c2VjcmV0MTIzNA=="]
+    texts = [(name, value) for name in names for value in values]
+    docs = spark.createDataFrame([(i, name + value + ('"' if '"' in name else "\n"), None) for i, (name, value) in enumerate(texts)], "doc_id long, text string, source string")
+    found = secrets.find_secrets(docs, forest, threshold=-1.0).orderBy("doc_id").collect()
+    assert [(r.start, r.candidate) for r in found] == [(len(name), value) for name, value in texts]
+    assert all(r.probability > 0.5 for r in found if r.candidate == key)
