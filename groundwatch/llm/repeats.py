@@ -48,26 +48,37 @@ class _Group:
         found = window_hashes(self.hashes, self.block)
         self.runs[: len(found)] = found
 
-    def _dealt(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``starts`` ordered by the part of the index that their run belongs to, and where each part begins."""
-        part = (self.runs[starts] >> np.uint64(33)) % np.uint64(self.parts)
+    def _dealt(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct ``hashes`` ordered by their part of the index, where each part begins, and the place of each hash among them."""
+        distinct, at = np.unique(hashes, return_inverse=True)
+        part = (distinct >> np.uint64(33)) % np.uint64(self.parts)
         order = np.argsort(part.astype(np.uint32), kind="stable")
-        return starts[order], np.searchsorted(part[order], np.arange(self.parts + 1, dtype=np.uint64))
-
-    def _answered(self, starts: np.ndarray, bits: dict[int, bytes]) -> np.ndarray:
-        """The starts for which the index answered yes."""
-        dealt, bounds = self._dealt(starts)
-        yes = [
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return distinct[order], np.searchsorted(part[order], np.arange(self.parts + 1, dtype=np.uint64)), place[at]
+
+    def _dealt_windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_dealt`` for the windows at ``starts``, and the smallest key that has each distinct one."""
+        distinct, bounds, at = self._dealt(window_hashes(self.hashes, self.width)[starts])
+        first = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(first, at, self.keys[self.doc[starts]])
+        return distinct, bounds, at, first
+
+    @staticmethod
+    def _answered(bounds: np.ndarray, bits: dict[int, bytes]) -> np.ndarray:
+        """For each distinct hash, whether the index answered yes."""
+        return np.concatenate([
             np.unpackbits(np.frombuffer(bits[p], np.uint8), count=b - a).view(bool) if p in bits else np.zeros(b - a, bool)
             for p, (a, b) in enumerate(zip(bounds, bounds[1:]))
-        ]
-        return dealt[np.concatenate(yes)]
+        ])
 
     def probes(self) -> Iterator[tuple[int, bytes]]:
-        """For each part: 31 bits of every run's hash, and whether it is an indexed block."""
-        starts, bounds = self._dealt(np.flatnonzero(self.left >= self.block))
-        codes = ((self.runs[starts] & np.uint64(0x7FFFFFFF)) << np.uint64(1)).astype(np.uint32)
-        codes |= self.place[starts] % self.block == 0
+        """For each part: 30 bits of every distinct run's hash, whether it occurs again here, and whether it is an indexed block."""
+        starts = np.flatnonzero(self.left >= self.block)
+        runs, bounds, at = self._dealt(self.runs[starts])
+        codes = ((runs & np.uint64(0x3FFFFFFF)) << np.uint64(2)).astype(np.uint32)
+        codes[np.bincount(at, minlength=len(runs)) > 1] |= np.uint32(2)
+        codes[np.unique(at[self.place[starts] % self.block == 0])] |= np.uint32(1)
         for p, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if b > a:
                 yield p, codes[a:b].tobytes()
@@ -75,23 +86,25 @@ class _Group:
     def candidates(self, bits: dict[int, bytes]) -> np.ndarray:
         """Starts of the windows that hold a run found in the index."""
         hit = np.zeros(len(self.hashes) + self.width + 1, np.int64)
-        hit[self._answered(np.flatnonzero(self.left >= self.block), bits) + 1] = 1
+        starts = np.flatnonzero(self.left >= self.block)
+        _, bounds, at = self._dealt(self.runs[starts])
+        hit[starts[self._answered(bounds, bits)[at]] + 1] = 1
         seen = np.cumsum(hit)
         at = np.arange(len(self.hashes))
         return np.flatnonzero((self.left >= self.width) & (seen[at + self.width - self.block + 1] > seen[at]))
 
     def windows(self, starts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-        """For each part: the hashes of the windows, and their documents' keys."""
-        dealt, bounds = self._dealt(starts)
-        whole = window_hashes(self.hashes, self.width)
+        """For each part: the distinct hashes of the windows, and the smallest key that has each."""
+        distinct, bounds, _, first = self._dealt_windows(starts)
         for p, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if b > a:
-                yield p, whole[dealt[a:b]].tobytes(), self.keys[self.doc[dealt[a:b]]].tobytes()
+                yield p, distinct[a:b].tobytes(), first[a:b].tobytes()
 
     def repeated(self, starts: np.ndarray, bits: dict[int, bytes]) -> np.ndarray:
-        """Which words are covered by windows that an earlier document has."""
+        """Which words are covered by windows that an earlier document has, in this group or another."""
+        _, bounds, at, first = self._dealt_windows(starts)
+        found = starts[self._answered(bounds, bits)[at] | (self.keys[self.doc[starts]] > first[at])]
         edge = np.zeros(len(self.hashes) + 1, np.int64)
-        found = self._answered(starts, bits)
         edge[found] += 1
         edge[found + self.width] -= 1
         return np.cumsum(edge)[:-1] > 0
@@ -117,16 +130,17 @@ def _look_up_runs(table: pa.Table) -> pa.Table:
     """Answer yes for each run that is an indexed block and occurs more than once."""
     payloads = [np.frombuffer(b, np.uint32) for b in table.column("codes").to_pylist()]
     codes = np.concatenate(payloads)
-    order, begins = _runs_of_equals(codes >> np.uint32(1))
+    order, begins = _runs_of_equals(codes >> np.uint32(2))
     counts = np.diff(np.r_[begins, len(codes)])
+    again = (counts > 1) | (np.maximum.reduceat(codes[order] & np.uint32(2), begins) > 0)
     indexed = np.maximum.reduceat(codes[order] & np.uint32(1), begins) > 0
     yes = np.empty(len(codes), bool)
-    yes[order] = np.repeat(indexed & (counts > 1), counts)
+    yes[order] = np.repeat(indexed & again, counts)
     return _answer(table, 1, yes, payloads)
 
 
 def _look_up_windows(table: pa.Table) -> pa.Table:
-    """Answer yes for each window that a document with a smaller key has too."""
+    """Answer yes for each window that another group has in a document with a smaller key."""
     payloads = [np.frombuffer(b, np.uint64) for b in table.column("codes").to_pylist()]
     codes = np.concatenate(payloads)
     keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from groundwatch.llm import line_quality, repeats
@@ -36,6 +38,15 @@ def test_repeats_match_comparing_all_windows(spark):
     assert repeats.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_group_sends_each_run_once():
+    table = pa.table({"_key": [5, 3, 9], "_text": [b"| " * 5000, b"| " * 3000, b"a b c d e f g h i j k l m n"]})
+    group = repeats._Group(table, 13, 4)
+    assert sum(len(codes) for _, codes in group.probes()) == 4 * (1 + 8)
+    sent = [(codes, keys) for _, codes, keys in group.windows(np.flatnonzero(group.left >= 13))]
+    assert sum(len(codes) for codes, _ in sent) == 8 * (1 + 2)
+    assert sorted(np.frombuffer(b"".join(keys for _, keys in sent), np.int64).tolist()) == [3, 9, 9]
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
