@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwatch.llm import licenses, line_quality, mixing, nearest, packing, repeats, sharding, simhash
+from groundwatch.llm import licenses, line_quality, mixing, nearest, packing, repeats, sharding, simhash, token_alignment, word_table
 from groundwatch.llm import personal_data as pii
 from groundwatch.sources.tables import read_table
 
@@ -75,3 +75,28 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices in each document, and the licence of the fullest one."""
     found = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
     return found.withColumn("license", F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))["license"])
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, sf_dir, "documents")
+    aligned = token_alignment.align_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    groups = F.col("groups")
+    # The written-out groups are long; only their number and hash are kept.
+    digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    n_groups = F.when(groups == "", 0).otherwise(F.regexp_count(groups, F.lit(";")) + 1).cast("long")
+    rows = aligned.withColumns({"n_groups": n_groups, "groups_sha256": digest}).drop("groups")
+    return token_alignment.score_links(rows)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each document and the text that they decode to, as hashes."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = word_table.decode_documents(word_table.encode_documents(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

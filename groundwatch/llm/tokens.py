@@ -67,10 +67,11 @@ class TokenEncoder:
         """The ids as unsigned 32-bit numbers."""
         parts = self._cut(text)
         if len(parts) == 1:
-            return self._plain(text)
-        return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+            return self.ordinary(text)
+        return b"".join(self._added[part] if i % 2 else self.ordinary(part) for i, part in enumerate(parts))
 
-    def _plain(self, text: str) -> bytes:
+    def ordinary(self, text: str) -> bytes:
+        """The ids, with the strings of added tokens as ordinary text."""
         first, *rest = text.split(" ")
         try:
             return self._whole(first) + b"".join(map(self._words.__getitem__, rest))
