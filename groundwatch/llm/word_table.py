@@ -11,10 +11,12 @@ word that is in every text is one entry from each group.
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -73,10 +75,19 @@ def _dealt(words: set[str], parts: int) -> list[list[str]]:
     """The words to encode, in order, by the part that encodes them."""
     dealt: list[list[str]] = [[] for _ in range(parts)]
     for word in sorted({_stem(w) for w in words} | MARKS):
-        dealt[crc32(word.encode()) % parts].append(word)
+        dealt[zlib.crc32(word.encode()) % parts].append(word)
     return dealt
 
 
+def _packed(value: list) -> bytes:
+    """A list as compressed JSON; sorted words and their ids shrink to some five bytes a word each."""
+    return zlib.compress(json.dumps(value, ensure_ascii=False, separators=(",", ":")).encode(), 1)
+
+
+def _unpacked(value: bytes) -> list:
+    return json.loads(zlib.decompress(value))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", group_bytes: int = 32_000_000) -> DataFrame:
     """The key and token ``ids`` (array of int) of every document.
 
@@ -91,44 +102,43 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("key", "text"), F.lit(parts)).cast("int")).repartition("group")
     kind = docs.schema[key].dataType.simpleString()
 
-    def cut(texts: list[str]) -> list[list[str]]:
-        added = [t.content for t in load_tokenizer(tokenizer).get_added_tokens_decoder().values()]
-        return list(map(WordCutter(added), texts))
+    def cutter() -> WordCutter:
+        return WordCutter([t.content for t in load_tokenizer(tokenizer).get_added_tokens_decoder().values()])
+
+    def distinct_words(table: pa.Table) -> set[str]:
+        cut, words = cutter(), set()
+        for t in table.column("text"):
+            words.update(cut(t.as_py()))
+        return words
 
     def send(table: pa.Table) -> pa.Table:
-        words = _dealt(set().union(*cut(table.column("text").to_pylist())), parts)
+        words = list(map(_packed, _dealt(distinct_words(table), parts)))
         group = table.column("group")[0].as_py()
-        return pa.table([pa.array([group] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(words, pa.list_(pa.string()))], names=["group", "part", "words"])
+        return pa.table([pa.array([group] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(words, pa.binary())], names=["group", "part", "words"])
 
     def encode(table: pa.Table) -> pa.Table:
-        lists = table.column("words").combine_chunks()
-        words = lists.flatten().dictionary_encode()
-        encoded = load_tokenizer(tokenizer).encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
-        ids = pa.array([e.ids for e in encoded], pa.list_(pa.int32())).take(words.indices)
-        sizes = ids.value_lengths()
-        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
-        id_ends = np.concatenate([[0], np.cumsum(sizes.to_numpy())])[ends]
-        columns = [pa.ListArray.from_arrays(pa.array(e, pa.int32()), values) for e, values in ((id_ends, ids.flatten()), (ends, sizes))]
-        return pa.table([table.column("group"), table.column("part"), *columns], names=["group", "part", "ids", "sizes"])
+        lists = [_unpacked(w.as_py()) for w in table.column("words")]
+        words = list(set().union(*lists))
+        ids_of = dict(zip(words, (e.ids for e in load_tokenizer(tokenizer).encode_batch(words, add_special_tokens=False))))
+        ids = pa.array([_packed([ids_of[w] for w in words]) for words in lists], pa.binary())
+        return pa.table([table.column("group"), table.column("part"), ids], names=["group", "part", "ids"])
 
     def join(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = cut(table.column("text").to_pylist())
-        words = set().union(*texts)
+        words = distinct_words(table)
         dealt = _dealt(words, parts)
         ids_of: dict[str, bytes] = {}
-        for part, ids, sizes in zip(*(answers.column(c) for c in ("part", "ids", "sizes"))):
-            ends = (4 * np.cumsum(sizes.values.to_numpy())).tolist()
-            found = ids.values.to_numpy().tobytes()
-            ids_of.update(zip(dealt[part.as_py()], (found[a:b] for a, b in zip([0, *ends], ends))))
+        for part, ids in zip(answers.column("part").to_pylist(), answers.column("ids")):
+            ids_of.update(zip(dealt[part], (array("i", i).tobytes() for i in _unpacked(ids.as_py()))))
         for word in words - ids_of.keys():
             ids_of[word] = ids_of[word[:-1]] + ids_of[word[-1]]
-        encoded = [b"".join(map(ids_of.__getitem__, t)) for t in texts]
+        cut = cutter()
+        encoded = [b"".join(map(ids_of.__getitem__, cut(t.as_py()))) for t in table.column("text")]
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
         return pa.table([table.column("key"), ids], names=[key, "ids"])
 
-    words = grouped.groupBy("group").applyInArrow(send, "group int, part int, words array<string>")
-    table = words.groupBy("part").applyInArrow(encode, "group int, part int, ids array<int>, sizes array<int>")
+    words = grouped.groupBy("group").applyInArrow(send, "group int, part int, words binary")
+    table = words.groupBy("part").applyInArrow(encode, "group int, part int, ids binary")
     return grouped.groupBy("group").cogroup(table.groupBy("group")).applyInArrow(join, f"`{key}` {kind}, ids array<int>")
 
 
