@@ -92,8 +92,8 @@ def aligned_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of each document and the text that they decode to, as hashes."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = word_table.decode_documents(word_table.encode_documents(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer)
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = word_table.decode_documents(word_table.encode_documents(read_table(spark, sf_dir, "documents"), ranks), ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

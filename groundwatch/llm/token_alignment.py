@@ -67,7 +67,7 @@ class Aligner:
         self.second = SentencePieceProcessor(model_file=model)
         written = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         self.pieces = (
-            token_pieces(ranks.removesuffix(".tiktoken") + ".json").to_pylist(),
+            token_pieces(ranks).to_pylist(),
             [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(written)],
         )
         self.sizes = [np.array(list(map(len, p))) for p in self.pieces]

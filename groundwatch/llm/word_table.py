@@ -11,12 +11,14 @@ word that is in every text is one entry from each group.
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +26,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from groundwatch.llm.tokens import SPLIT
+
 # A single mark after a letter or digit is never one token with it.
 MARKS = frozenset(".,;:!?)\n")
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    """The tokenizer of a ``.json`` file, loaded once per Python worker."""
-    from tokenizers import Tokenizer
+def byte_encoding(ranks: str):
+    """The encoding of a ranks file (``.tiktoken``), with the added tokens of the tokenizer file (``.json``) beside it."""
+    import tiktoken
 
-    return Tokenizer.from_file(path)
+    with open(ranks, "rb") as lines:
+        mergeable = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    added = json.loads(Path(ranks).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=mergeable, special_tokens={t["content"]: t["id"] for t in added})
 
 
 @lru_cache(maxsize=2)
-def token_pieces(path: str) -> pa.Array:
-    """The bytes of each id of a byte-level vocabulary, and an empty last entry for ids that it lacks."""
-    # Byte-level vocabularies write printable bytes as they are and the others as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
-    pieces = [b""] * (max(vocabulary.values()) + 2)
-    for piece, i in vocabulary.items():
-        pieces[i] = bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode()
-    return pa.array(pieces, pa.binary())
+def token_pieces(ranks: str) -> pa.Array:
+    """The bytes of each id, and an empty last entry for ids that the vocabulary lacks."""
+    encoding = byte_encoding(ranks)
+    special = {encoding.encode_single_token(t): t.encode() for t in encoding.special_tokens_set}
+    pieces = special | dict(zip(map(encoding.encode_single_token, encoding.token_byte_values()), encoding.token_byte_values()))
+    return pa.array([pieces.get(i, b"") for i in range(encoding.n_vocab + 1)], pa.binary())
 
 
 class WordCutter:
@@ -88,12 +91,12 @@ def _unpacked(value: bytes) -> list:
     return json.loads(zlib.decompress(value))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", group_bytes: int = 32_000_000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", group_bytes: int = 32_000_000) -> DataFrame:
     """The key and token ``ids`` (array of int) of every document.
 
-    ``tokenizer`` is the path of a byte-level BPE tokenizer's ``.json`` file on every
-    machine.  Its added tokens are single ids where they stand in a text; none is
-    added.  A null or empty text has no ids, and repeated rows give theirs again.
+    ``ranks`` is the path of a byte-level BPE's ranks file on every machine, with the
+    tokenizer file beside it.  Its added tokens are single ids where they stand in a
+    text; none is added.  A null or empty text has no ids, and repeated rows give theirs again.
     A task holds about ``group_bytes`` of text at a time, or one longer document.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -103,7 +106,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     kind = docs.schema[key].dataType.simpleString()
 
     def cutter() -> WordCutter:
-        return WordCutter([t.content for t in load_tokenizer(tokenizer).get_added_tokens_decoder().values()])
+        return WordCutter(sorted(byte_encoding(ranks).special_tokens_set))
 
     def distinct_words(table: pa.Table) -> set[str]:
         cut, words = cutter(), set()
@@ -118,8 +121,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 
     def encode(table: pa.Table) -> pa.Table:
         lists = [_unpacked(w.as_py()) for w in table.column("words")]
-        words = list(set().union(*lists))
-        ids_of = dict(zip(words, (e.ids for e in load_tokenizer(tokenizer).encode_batch(words, add_special_tokens=False))))
+        encoding = byte_encoding(ranks)
+        ids_of = {w: encoding.encode(w, allowed_special="all") for w in set().union(*lists)}
         ids = pa.array([_packed([ids_of[w] for w in words]) for words in lists], pa.binary())
         return pa.table([table.column("group"), table.column("part"), ids], names=["group", "part", "ids"])
 
@@ -142,7 +145,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     return grouped.groupBy("group").cogroup(table.groupBy("group")).applyInArrow(join, f"`{key}` {kind}, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text") -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``encoded`` with the ``text`` that its token ids stand for, added tokens included.
 
     Bytes that are no UTF-8 give the replacement character; ids that are null or that
@@ -150,7 +153,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str, ids: str = "ids", text:
     """
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = token_pieces(tokenizer)
+        pieces = token_pieces(ranks)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index(ids))
             flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from groundwatch.llm import word_table
 
-TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 ODD = [
     None, "", " ", "   ", "\n", "a  b", "end.\n\n Next, (one) x_. 3.5!", "tab\t and\x85nel\xa0 nbsp 　 wide", "x \x1c y", "nul\0 in it",
     "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b ", "<|endoftext| > <|endoftext|>.", "don't we'll", "日本語 テキスト。", "👩‍👩‍👧 ok?", "word " * 30_000,
@@ -15,7 +15,9 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return word_table.load_tokenizer(TOKENIZER)
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
 
 
 @settings(deadline=None, max_examples=500)
@@ -31,7 +33,7 @@ def test_words_encode_apart_as_they_do_together(tokenizer, text):
 def test_ids_and_texts_equal_the_tokenizer(spark, tokenizer, group_bytes):
     texts = [*ODD, *ODD[:8]]
     docs = spark.createDataFrame([(i // 2, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, `group` string")
-    found = word_table.decode_documents(word_table.encode_documents(docs, TOKENIZER, group_bytes=group_bytes), TOKENIZER).collect()
+    found = word_table.decode_documents(word_table.encode_documents(docs, RANKS, group_bytes=group_bytes), RANKS).collect()
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     expected = [(i // 2, x, tokenizer.decode(x, skip_special_tokens=False)) for i, x in enumerate(ids)]
     assert sorted((r["doc_id"], r["ids"], r["text"]) for r in found) == sorted(expected)
@@ -40,10 +42,10 @@ def test_ids_and_texts_equal_the_tokenizer(spark, tokenizer, group_bytes):
 def test_decoding_odd_ids(spark, tokenizer):
     part = tokenizer.encode("é", add_special_tokens=False).ids + tokenizer.encode("👩", add_special_tokens=False).ids[:1]
     rows = spark.createDataFrame([(part,), (None,), ([],), ([5, None, -3, 10**6, 6],)], "ids array<int>")
-    texts = [r["text"] for r in word_table.decode_documents(rows, TOKENIZER).collect()]
+    texts = [r["text"] for r in word_table.decode_documents(rows, RANKS).collect()]
     assert texts == [tokenizer.decode(part), None, "", tokenizer.decode([5, 6])]
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert word_table.decode_documents(word_table.encode_documents(docs, TOKENIZER), TOKENIZER).count() == 0
+    assert word_table.decode_documents(word_table.encode_documents(docs, RANKS), RANKS).count() == 0
