@@ -30,6 +30,8 @@ from groundwatch.llm.tokens import SPLIT
 
 # A single mark after a letter or digit is never one token with it.
 MARKS = frozenset(".,;:!?)\n")
+# Documents whose ids are put together at a time; small pieces of memory are used again.
+ROWS = 200
 
 
 @lru_cache(maxsize=2)
@@ -82,13 +84,13 @@ def _dealt(words: set[str], parts: int) -> list[list[str]]:
     return dealt
 
 
-def _packed(value: list) -> bytes:
-    """A list as compressed JSON; sorted words and their ids shrink to some five bytes a word each."""
-    return zlib.compress(json.dumps(value, ensure_ascii=False, separators=(",", ":")).encode(), 1)
+def _packed(words: list[str]) -> bytes:
+    """A sorted list of words, in some five bytes a word."""
+    return zlib.compress(json.dumps(words, ensure_ascii=False, separators=(",", ":")).encode(), 1)
 
 
-def _unpacked(value: bytes) -> list:
-    return json.loads(zlib.decompress(value))
+def _unpacked(words: bytes) -> list[str]:
+    return json.loads(zlib.decompress(words))
 
 
 def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", group_bytes: int = 32_000_000) -> DataFrame:
@@ -120,31 +122,57 @@ def encode_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str
         return pa.table([pa.array([group] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(words, pa.binary())], names=["group", "part", "words"])
 
     def encode(table: pa.Table) -> pa.Table:
-        lists = [_unpacked(w.as_py()) for w in table.column("words")]
-        encoding = byte_encoding(ranks)
-        ids_of = {w: encoding.encode(w, allowed_special="all") for w in set().union(*lists)}
-        ids = pa.array([_packed([ids_of[w] for w in words]) for words in lists], pa.binary())
-        return pa.table([table.column("group"), table.column("part"), ids], names=["group", "part", "ids"])
+        encoding, ids_of = byte_encoding(ranks), {}
+
+        def found(word: str) -> bytes:
+            if word not in ids_of:
+                ids_of[word] = array("i", encoding.encode(word, allowed_special="all")).tobytes()
+            return ids_of[word]
+
+        ids, sizes = [], []
+        for words in table.column("words"):
+            each = list(map(found, _unpacked(words.as_py())))
+            ids.append(zlib.compress(b"".join(each), 1))
+            sizes.append(zlib.compress(array("i", map(len, each)).tobytes(), 1))
+        return pa.table([table.column("group"), table.column("part"), pa.array(ids, pa.binary()), pa.array(sizes, pa.binary())], names=["group", "part", "ids", "sizes"])
 
     def join(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = distinct_words(table)
         dealt = _dealt(words, parts)
         ids_of: dict[str, bytes] = {}
-        for part, ids in zip(answers.column("part").to_pylist(), answers.column("ids")):
-            ids_of.update(zip(dealt[part], (array("i", i).tobytes() for i in _unpacked(ids.as_py()))))
+        for part, ids, sizes in zip(*(answers.column(c) for c in ("part", "ids", "sizes"))):
+            ids = zlib.decompress(ids.as_py())
+            ends = np.cumsum(np.frombuffer(zlib.decompress(sizes.as_py()), np.int32)).tolist()
+            ids_of.update(zip(dealt[part.as_py()], (ids[a:b] for a, b in zip([0, *ends], ends))))
         for word in words - ids_of.keys():
             ids_of[word] = ids_of[word[:-1]] + ids_of[word[-1]]
         cut = cutter()
-        encoded = [b"".join(map(ids_of.__getitem__, cut(t.as_py()))) for t in table.column("text")]
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-        return pa.table([table.column("key"), ids], names=[key, "ids"])
+        batches = []
+        for i in range(0, table.num_rows, ROWS):
+            part = table.slice(i, ROWS)
+            encoded = [b"".join(map(ids_of.__getitem__, cut(t.as_py()))) for t in part.column("text")]
+            ends = np.cumsum([0, *map(len, encoded)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+            batches.append(pa.table([part.column("key"), ids], names=[key, "ids"]))
+        return pa.concat_tables(batches)
 
     words = grouped.groupBy("group").applyInArrow(send, "group int, part int, words binary")
-    table = words.groupBy("part").applyInArrow(encode, "group int, part int, ids binary")
+    table = words.groupBy("part").applyInArrow(encode, "group int, part int, ids binary, sizes binary")
     return grouped.groupBy("group").cogroup(table.groupBy("group")).applyInArrow(join, f"`{key}` {kind}, ids array<int>")
 
 
+def _texts(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The pieces of each list of ids, end to end."""
+    flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+    known = np.where((flat >= 0) & (flat < len(pieces)), flat, len(pieces) - 1).astype(np.int32)
+    found = pieces.take(pa.array(known))
+    places, content = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1), found.buffers()[2]
+    sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = places[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)].tolist()
+    texts = [content[a:b].to_pybytes().decode("utf-8", "replace") if valid else None for a, b, valid in zip(ends, ends[1:], ids.is_valid().to_pylist())]
+    return pa.array(texts, pa.string())
+
+
 def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``encoded`` with the ``text`` that its token ids stand for, added tokens included.
 
@@ -155,17 +183,9 @@ def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids", text: str
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = token_pieces(ranks)
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            known = np.where((flat >= 0) & (flat < len(pieces)), flat, len(pieces) - 1)
-            # The pieces of all ids, end to end.
-            found = pieces.take(pa.array(known.astype(np.int32)))
-            places = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)
-            content = found.buffers()[2]
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends = places[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)].tolist()
-            texts = [content[a:b].to_pybytes().decode("utf-8", "replace") if valid else None for a, b, valid in zip(ends, ends[1:], lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
+            for i in range(0, batch.num_rows, ROWS):
+                part = batch.slice(i, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(part.column(part.schema.get_field_index(ids)), pieces)], names=[*part.schema.names, text])
 
     schema = StructType([*encoded.schema, StructField(text, StringType())])
     return encoded.mapInArrow(joined, schema)
