@@ -81,13 +81,9 @@ def aligned_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
     """How the tokens of two tokenizers correspond in each document, and how common its links are."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, sf_dir, "documents")
-    aligned = token_alignment.align_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
-    groups = F.col("groups")
-    # The written-out groups are long; only their number and hash are kept.
-    digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256))
-    n_groups = F.when(groups == "", 0).otherwise(F.regexp_count(groups, F.lit(";")) + 1).cast("long")
-    rows = aligned.withColumns({"n_groups": n_groups, "groups_sha256": digest}).drop("groups")
-    return token_alignment.score_links(rows)
+    ranks, model = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(docs, ranks, model, hashed=True)
+    return token_alignment.score_links(aligned).withColumnRenamed("groups", "groups_sha256")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

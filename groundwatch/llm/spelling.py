@@ -24,8 +24,8 @@ from groundwatch.llm.text import kept
 SHARED = 3
 # A run with more words is compared in pairs of blocks of about this many.
 BLOCK = 20_000
-# Words that are scanned at a time.
-SCANNED = 50_000
+# Words that are scanned at a time; small arrays stay in the processor's cache.
+SCANNED = 2_000
 # Each form is at least twice as common as its variant, so no chain is longer than 2^6 steps.
 DOUBLINGS = 6
 

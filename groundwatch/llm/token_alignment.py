@@ -7,8 +7,10 @@ ids of both sides, and windows repeat as words do, so each one is aligned once p
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundwatch.llm.tokens import token_encoder
-from groundwatch.llm.word_table import token_pieces
+from groundwatch.llm.word_table import ROWS, token_pieces
 from groundwatch.session import run_folder
 
-# Windows whose alignment is remembered per Python worker, some 100 MB.
+# Words and windows that are remembered per Python worker, some 100 MB.
 REMEMBERED = 300_000
 # Pairs whose counts are sent to every task, some 100 MB; more are joined by a shuffle.
 SENT_PAIRS = 4_000_000
@@ -38,25 +40,52 @@ class Windows(dict):
         self.sizes = first_sizes, second_sizes
 
     def __missing__(self, window: bytes) -> tuple[str, bytes]:
-        ids = np.frombuffer(window, np.uint32).tolist()
-        cut = next(i for i, x in enumerate(ids) if x >= SECOND)
-        first, second = ids[:cut], [x - SECOND for x in ids[cut:]]
-        groups, links = [], []
-        i = j = left = right = 0
-        while i < len(first):
-            a, b = i, j
-            left, i = left + self.sizes[0][first[i]], i + 1
-            while left != right:
-                if left > right:
-                    right, j = right + self.sizes[1][second[j]], j + 1
-                else:
-                    left, i = left + self.sizes[0][first[i]], i + 1
-            groups.append(f"{','.join(map(str, first[a:i]))}|{','.join(map(str, second[b:j]))}")
-            links += [x << 32 | y for x in first[a:i] for y in second[b:j]]
-        found = self[window] = ";".join(groups), np.array(links, np.int64).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = array("I", window).tolist()
+        first = [x for x in ids if x < SECOND]
+        second = [x - SECOND for x in ids[len(first) :]]
+        first_sizes, second_sizes = self.sizes
+        groups, links = [], array("q")
+        others = iter(second)
+        a, b, ahead = [], [], 0
+        for x in first:
+            a.append(x)
+            ahead += first_sizes[x]
+            while ahead > 0:
+                b.append(y := next(others))
+                ahead -= second_sizes[y]
+            if ahead == 0:
+                groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+                links.extend([x << 32 | y for x in a for y in b])
+                a, b = [], []
+        found = self[window] = ";".join(groups), links.tobytes()
         return found
 
 
+class PieceWords(dict):
+    """Ids of a SentencePiece model for a word that follows a space, marked as the second side's."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+        written = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(written)]
+        # Without such pieces no token spans the border before a space.
+        self.apart = not any("▁" in p.lstrip("▁") for p in written)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = array("I", [i | SECOND for i in self.model.encode(word)]).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a space and the text."""
+        words = text.split(" ")
+        return b"".join(map(self.__getitem__, words if self.apart and "" not in words else [text]))
+
+
 class Aligner:
     """Aligns the tokens of a byte-level BPE (``ranks`` file) with those of a SentencePiece ``model``."""
 
@@ -64,14 +93,10 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self.first = token_encoder(ranks).ordinary
-        self.second = SentencePieceProcessor(model_file=model)
-        written = map(self.second.id_to_piece, range(self.second.get_piece_size()))
-        self.pieces = (
-            token_pieces(ranks).to_pylist(),
-            [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(written)],
-        )
-        self.sizes = [np.array(list(map(len, p))) for p in self.pieces]
-        self.spaced = [np.array([x.startswith(b" ") for x in p]) for p in self.pieces]
+        self.second = PieceWords(SentencePieceProcessor(model_file=model))
+        pieces = token_pieces(ranks).to_pylist(), self.second.pieces
+        self.sizes = [np.array(list(map(len, p)), np.int32) for p in pieces]
+        self.spaced = [np.array([x.startswith(b" ") for x in p]) for p in pieces]
         self.windows = Windows(*(s.tolist() for s in self.sizes))
 
     def __call__(self, text: str) -> tuple[int, int, str, np.ndarray]:
@@ -80,25 +105,22 @@ class Aligner:
         if not text:
             return nothing
         whole = " " + text
-        first = np.frombuffer(self.first(whole), np.uint32)
-        listed = self.second.encode(text)
+        ids, others = self.first(whole), self.second.encode(text)
         whole = whole.encode()
-        if any(b"".join(map(p.__getitem__, ids)) != whole for p, ids in zip(self.pieces, (first.tolist(), listed))):
+        first, second = np.frombuffer(ids, np.uint32), np.frombuffer(others, np.uint32) - np.uint32(SECOND)
+        ends = np.cumsum(self.sizes[0][first])
+        if ends[-1] != len(whole) or b"".join(map(self.second.pieces.__getitem__, second.tolist())) != whole:
             return nothing
-        second = np.array(listed, np.uint32)
-        ends = [np.cumsum(s[ids]) for s, ids in zip(self.sizes, (first, second))]
         place = np.full(len(whole) + 1, -1, np.int32)
-        place[ends[1]] = np.arange(len(second))
-        met = place[ends[0]]
-        last = np.flatnonzero(met[:-1] >= 0)
-        last = last[self.spaced[0][first[last + 1]] & self.spaced[1][second[met[last] + 1]]]
+        place[np.cumsum(self.sizes[1][second])] = np.arange(len(second))
+        met = place[ends]
+        last = np.flatnonzero((met[:-1] >= 0) & self.spaced[0][first[1:]])
+        last = last[self.spaced[1][second[met[last] + 1]]]
         a = [0, *(4 * last + 4).tolist(), 4 * len(first)]
         b = [0, *(4 * met[last] + 4).tolist(), 4 * len(second)]
-        ids, others = first.tobytes(), (second | np.uint32(SECOND)).tobytes()
-        if len(self.windows) > REMEMBERED:
-            self.windows.clear()
-        found = [self.windows[ids[i:j] + others[k:m]] for i, j, k, m in zip(a, a[1:], b, b[1:])]
-        return len(first), len(second), ";".join([g for g, _ in found]), np.frombuffer(b"".join([p for _, p in found]), np.int64)
+        windows = [ids[i:j] + others[k:m] for i, j, k, m in zip(a, a[1:], b, b[1:])]
+        groups, links = zip(*map(self.windows.__getitem__, windows))
+        return len(first), len(second), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -107,31 +129,35 @@ def aligner(ranks: str, model: str) -> Aligner:
     return Aligner(ranks, model)
 
 
-def align_documents(docs: DataFrame, ranks: str, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_documents(docs: DataFrame, ranks: str, model: str, key: str = "doc_id", text: str = "text", hashed: bool = False) -> DataFrame:
     """The token alignment of every document, one row for each input row.
 
     ``ranks`` and ``model`` are paths on every machine, with the tokenizer's ``.json``
     file beside the ranks.  Both sides encode a space and the text; the strings of
-    special tokens are plain text.  Output: the key; ``n_a`` and ``n_b`` tokens;
-    ``groups``, such as ``a1,a2|b1;a3|b2,b3``; and the distinct linked ids, as
-    ``pairs`` (a * 2^32 + b) and how many ``times`` each is linked.  A text that is
-    null, empty, or not what its tokens stand for has no tokens.
+    special tokens are plain text.  Output: the key; ``n_a`` and ``n_b`` tokens in
+    ``n_groups`` groups; ``groups``, such as ``a1,a2|b1;a3|b2,b3``, which takes several
+    times the room of the text, or its SHA-256 in hexadecimal if ``hashed``; and the
+    distinct linked ids, as ``pairs`` (a * 2^32 + b) and how many ``times`` each is
+    linked.  A text that is null, empty, or not what its tokens stand for has no tokens,
+    and an empty ``groups``.
     """
     kind = docs.schema[key].dataType.simpleString()
-    names = ["key", "n_a", "n_b", "groups", "pairs", "times"]
+    names = ["key", "n_a", "n_b", "n_groups", "groups", "pairs", "times"]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(ranks, model)
         for batch in batches:
-            # The groups take several times the room of the text.
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i in range(0, batch.num_rows, ROWS):
+                part = batch.slice(i, ROWS)
                 n_a, n_b, groups, links = zip(*(align(t or "") for t in part.column(1).to_pylist()))
                 pairs, times = zip(*(np.unique(x, return_counts=True) for x in links))
-                columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups), pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))]
+                n_groups = [g.count(";") + 1 if g else 0 for g in groups]
+                if hashed:
+                    groups = [sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                columns = [*(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.string()), pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
 
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(aligned, f"key {kind}, n_a long, n_b long, groups string, pairs array<long>, times array<long>")
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(aligned, f"key {kind}, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>")
     return found.withColumnRenamed("key", key)
 
 
