@@ -1,11 +1,13 @@
 """Scalar column expressions shared by the operators (all JVM-side, no UDFs)."""
 
-from groundwatch.functions.dates import parse_obs_date
+from groundwatch.functions.dates import date_of, parse_obs_date, seconds_of
 from groundwatch.functions.geodesy import ecef, geodesic_distance, utm
 from groundwatch.functions.numbers import (
     exact,
     exact_mean,
+    integer_of,
     no_nan,
+    number_of,
     one_decimal_label,
     parse_integer,
     parse_number,
@@ -13,16 +15,20 @@ from groundwatch.functions.numbers import (
     round_half_up,
     safe_rate,
 )
-from groundwatch.functions.text import is_missing_token, measure_text, normalize_key, strip_space, two_decimal_text
+from groundwatch.functions.text import is_missing_token, key_of, measure_text, normalize_key, strip_space, two_decimal_text
 
 __all__ = [
+    "date_of",
     "ecef",
     "exact",
     "exact_mean",
     "geodesic_distance",
+    "integer_of",
     "is_missing_token",
+    "key_of",
     "measure_text",
     "no_nan",
+    "number_of",
     "normalize_key",
     "one_decimal_label",
     "parse_integer",
@@ -31,6 +37,7 @@ __all__ = [
     "round2",
     "round_half_up",
     "safe_rate",
+    "seconds_of",
     "strip_space",
     "two_decimal_text",
     "utm",

@@ -24,5 +24,15 @@ def parse_obs_date(cell: Column) -> Column:
     missing tokens and null all give null.  One pattern match and one rewrite
     per cell; the calendar check is Spark's own date parser.
     """
-    text = strip_space(cell)
+    return date_of(strip_space(cell))
+
+
+def date_of(text: Column) -> Column:
+    """The date in a text without surrounding white space, or null."""
     return F.when(text.rlike(_DATE_FORMS), F.try_to_date(F.regexp_replace(text, _DATE_FORMS, _AS_YMD), "yyyy-M-d"))
+
+
+def seconds_of(text: Column) -> Column:
+    """Seconds after midnight of the time in an accepted date text; 0 if it has none."""
+    part = lambda i: F.coalesce(F.regexp_extract(text, r"[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$", i).try_cast("int"), F.lit(0))
+    return part(1) * 3600 + part(2) * 60 + part(3)

@@ -20,13 +20,22 @@ def parse_number(cell: Column) -> Column:
     Null cells, missing tokens, 'NaN' in any case, '—', 'abc' and the empty string
     are all null.  Surrounding white space is removed first.  The row is kept.
     """
-    text = strip_space(cell)
+    return number_of(strip_space(cell))
+
+
+def number_of(text: Column) -> Column:
+    """The number in a text without surrounding white space, or null."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(cell: Column) -> Column:
     """Parse a text cell as a number and round it to an integer, halves to even."""
-    return F.bround(parse_number(cell), 0).try_cast("int")
+    return integer_of(strip_space(cell))
+
+
+def integer_of(text: Column) -> Column:
+    """The rounded number in a text without surrounding white space, or null."""
+    return F.bround(number_of(text), 0).try_cast("int")
 
 
 def no_nan(value: Column) -> Column:

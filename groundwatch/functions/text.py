@@ -18,7 +18,8 @@ def is_missing_token(cell: Column) -> Column:
 
 def strip_space(cell: Column) -> Column:
     """Remove leading and trailing Unicode white space, changing nothing else."""
-    return F.regexp_replace(cell, _EDGE_SPACE, "")
+    # Few cells have any, and looking is cheaper than replacing.
+    return F.when(cell.rlike(r"(?U)^\s|\s$"), F.regexp_replace(cell, _EDGE_SPACE, "")).otherwise(cell)
 
 
 def normalize_key(cell: Column) -> Column:
@@ -28,8 +29,12 @@ def normalize_key(cell: Column) -> Column:
     Case, inner spaces and other characters are kept, so the result is stable:
     normalising a normalised key changes nothing.
     """
-    stripped = strip_space(cell)
-    return F.when(is_missing_token(stripped), F.lit(None).cast("string")).otherwise(stripped)
+    return key_of(strip_space(cell))
+
+
+def key_of(text: Column) -> Column:
+    """The point key in a text without surrounding white space."""
+    return F.when(~is_missing_token(text), text)
 
 
 def two_decimal_text(value: Column) -> Column:

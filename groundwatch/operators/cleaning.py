@@ -9,12 +9,13 @@ one aggregate over the same rows, so the notes never disagree with the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundwatch.functions import is_missing_token, normalize_key, parse_integer, parse_number, parse_obs_date
+from groundwatch.functions import date_of, integer_of, is_missing_token, key_of, normalize_key, number_of, parse_integer, parse_number, parse_obs_date, strip_space
 from groundwatch.schemas import INPUT_ORDER, LINEAGE_FIELDS, POINT_FIELDS, READING_FIELDS
 from groundwatch.session import checkpoint_root
 
@@ -65,6 +66,19 @@ class Cleaned:
         return Cleaned(self.tagged.checkpoint(), self.keys, self.order, self.dataset)
 
 
+def with_parsed(feed: DataFrame, parsed: dict[str, tuple[Callable[[Column], Column], str]]) -> DataFrame:
+    """``feed`` with columns parsed from text cells: a name to a parser of trimmed text and its cell.
+
+    The values come out of a generator, past which Spark moves no filter.  Otherwise it
+    would copy the patterns into every filter and aggregate that uses a parsed value.
+    """
+    cells = {cell: f"_text_of_{cell}" for _, cell in parsed.values()}
+    trimmed = feed.withColumns({text: strip_space(F.col(cell)) for cell, text in cells.items()})
+    values = F.struct(*[parse(F.col(cells[cell])).alias(name) for name, (parse, cell) in parsed.items()])
+    others = [c for c in feed.columns if c not in parsed]
+    return trimmed.select(*others, F.inline(F.array(values))).select(*feed.columns, *[c for c in parsed if c not in feed.columns])
+
+
 def require_columns(df: DataFrame, required: list[str], dataset: str) -> None:
     """Fail, naming the absent columns, when a delivered table lacks required ones."""
     absent = [c for c in required if c not in df.columns]
@@ -142,16 +156,13 @@ def clean_points(feed: DataFrame, order: list[str] | list[Column] | None = None)
     Columns other than the six (and the input order) are carried along.
     """
     require_columns(feed, POINT_FIELDS, "points")
-    keyed = feed.withColumn("point_name", normalize_key(F.col("point_name")))
-    blank = F.col("point_name").isNull()
-    no_coord = is_missing_token(F.col("x_coord")) | is_missing_token(F.col("y_coord"))
+    marked = feed.withColumn("_no_coord", is_missing_token(F.col("x_coord")) | is_missing_token(F.col("y_coord")))
+    numbers = {c: (number_of, c) for c in ("x_coord", "y_coord", "h_initial")}
+    blank, no_coord = F.col("point_name").isNull(), F.col("_no_coord")
     tagged = (
-        keyed.withColumn("_blank", blank)
-        .withColumn("_dropped", blank | no_coord)
-        .withColumn("_usable", ~blank & ~no_coord)
-        .withColumn("x_coord", parse_number(F.col("x_coord")))
-        .withColumn("y_coord", parse_number(F.col("y_coord")))
-        .withColumn("h_initial", parse_number(F.col("h_initial")))
+        with_parsed(marked, {"point_name": (key_of, "point_name")} | numbers)
+        .withColumns({"_blank": blank, "_dropped": blank | no_coord, "_usable": ~blank & ~no_coord})
+        .drop("_no_coord")
     )
     return Cleaned(tagged, ["point_name"], order or input_order(feed), "point_feed")
 
@@ -164,16 +175,10 @@ def prepare_readings(feed: DataFrame) -> DataFrame:
     streaming and profiling.
     """
     require_columns(feed, READING_FIELDS, "observations")
-    key = normalize_key(F.col("point_name"))
-    return (
-        feed.withColumn("point_name", key)
-        .withColumn("obs_date", parse_obs_date(F.col("obs_date")))
-        .withColumn("period", parse_integer(F.col("period")))
-        .withColumn("settlement_rate", parse_number(F.col("settlement_rate")))
-        .withColumn("cumulative_settlement", parse_number(F.col("cumulative_settlement")))
-        .withColumn("_blank", F.col("point_name").isNull())
-        .withColumn("_bad_date", F.col("point_name").isNotNull() & F.col("obs_date").isNull())
-        .withColumn("_usable", ~F.col("_blank") & ~F.col("_bad_date"))
+    parsers = {"point_name": key_of, "obs_date": date_of, "period": integer_of, "settlement_rate": number_of, "cumulative_settlement": number_of}
+    blank, undated = F.col("point_name").isNull(), F.col("obs_date").isNull()
+    return with_parsed(feed, {c: (parse, c) for c, parse in parsers.items()}).withColumns(
+        {"_blank": blank, "_bad_date": ~blank & undated, "_usable": ~blank & ~undated}
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groundwatch.functions import is_missing_token, normalize_key, parse_integer, parse_number, parse_obs_date, safe_rate
+from groundwatch.functions import date_of, integer_of, is_missing_token, key_of, number_of, safe_rate
+from groundwatch.operators.cleaning import with_parsed
 from groundwatch.schemas import MAX_CHAINAGE, MAX_POINT_NAME, MAX_POINT_TYPE, MAX_REMARK
 
 
@@ -180,10 +181,11 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def delivery_lateness(reading_feed: DataFrame) -> DataFrame:
     """Per delivered file: usable rows, their date range and whole days late on arrival."""
-    key = normalize_key(F.col("point_name"))
-    date = parse_obs_date(F.col("obs_date"))
-    usable = key.isNotNull() & date.isNotNull()
-    per_file = reading_feed.groupBy("batch_id").agg(
+    rows = reading_feed.select("batch_id", "received_at", "point_name", "obs_date")
+    rows = with_parsed(rows, {"point_name": (key_of, "point_name"), "obs_date": (date_of, "obs_date")})
+    date = F.col("obs_date")
+    usable = F.col("point_name").isNotNull() & date.isNotNull()
+    per_file = rows.groupBy("batch_id").agg(
         F.max("received_at").alias("received_at"),
         F.count_if(usable).alias("rows"),
         F.min(F.when(usable, date)).alias("min_obs_date"),
@@ -196,18 +198,11 @@ def delivery_lateness(reading_feed: DataFrame) -> DataFrame:
 
 def batch_quality(reading_feed: DataFrame) -> DataFrame:
     """Per delivered file: rows, blank keys, unreadable dates, unparseable numbers, duplicate keys."""
-    key = normalize_key(F.col("point_name"))
-    date = parse_obs_date(F.col("obs_date"))
-
-    def bad(cell: str, parsed: Column) -> Column:
-        return (~is_missing_token(F.col(cell)) & parsed.isNull()).cast("int")
-
-    bad_numbers = (
-        bad("period", parse_integer(F.col("period")))
-        + bad("settlement_rate", parse_number(F.col("settlement_rate")))
-        + bad("cumulative_settlement", parse_number(F.col("cumulative_settlement")))
-    )
-    rows = reading_feed.select("batch_id", "received_at", key.alias("_key"), date.alias("_date"), bad_numbers.alias("_bad"))
+    numbers = {"period": integer_of, "settlement_rate": number_of, "cumulative_settlement": number_of}
+    columns = {"_key": (key_of, "point_name"), "_date": (date_of, "obs_date")} | {f"_{c}": (parse, c) for c, parse in numbers.items()}
+    bad = [(~is_missing_token(F.col(c)) & F.col(f"_{c}").isNull()).cast("int") for c in numbers]
+    rows = with_parsed(reading_feed.select("batch_id", "received_at", "point_name", "obs_date", *numbers), columns)
+    rows = rows.select("batch_id", "received_at", "_key", "_date", reduce(Column.__add__, bad).alias("_bad"))
     per_file = rows.groupBy("batch_id").agg(
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("total_rows"),

@@ -11,10 +11,12 @@ computed for pairs whose chord is already within r.
 from __future__ import annotations
 
 import itertools
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundwatch.functions import exact
 from groundwatch.operators.ordering import with_next
 from groundwatch.functions.geodesy import WGS84_A, WGS84_F, ecef, ellipsoid_normal, with_geodesic_distance
 
@@ -169,11 +171,56 @@ def point_spacing(points: DataFrame) -> DataFrame:
         F.col("_next_x_coord").alias("_nx"),
         F.col("_next_y_coord").alias("_ny"),
     )
-    framed = nxt
+    return _measured(nxt).select("road_id", "point_name", "next_point", "distance_m")
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """Add ``distance_m`` from (``x_coord``, ``y_coord``) to (``_nx``, ``_ny``), null if one is missing."""
     for prefix, lon, lat in (("p_", "x_coord", "y_coord"), ("q_", "_nx", "_ny")):
-        framed = framed.select(
+        rows = rows.select(
             "*",
             *[v.alias(f"{prefix}{k}") for k, v in zip(("x", "y", "z"), ecef(F.col(lon), F.col(lat)))],
             *[v.alias(f"{prefix}{k}") for k, v in zip(("nx", "ny", "nz"), ellipsoid_normal(F.col(lon), F.col(lat)))],
         )
-    return with_geodesic_distance(framed, "p_", "q_").select("road_id", "point_name", "next_point", "distance_m")
+    return with_geodesic_distance(rows, "p_", "q_")
+
+
+# Points closer than this (metres) have no meaningful gradient.
+MIN_SPAN_M = 1.0
+
+
+def differential_settlement(points: DataFrame, history: DataFrame) -> DataFrame:
+    """How far neighbouring points of a road have settled apart, month by month.
+
+    A point's settlement in a month is its latest reading with a value.  Among the
+    points read that month, each is compared with the next one along the road; points
+    not read are passed over, so a gap in the readings widens the span instead of
+    hiding it.  ``gradient`` is in mm per metre, null without coordinates or for spans
+    below ``MIN_SPAN_M``.
+
+    Readings shrink to one row per point and month before they meet the points, and
+    neighbours come from a sort by road and month, which spreads a busy road over tasks.
+    """
+    place = F.unix_date("obs_date").cast("decimal(10,0)") * F.lit(Decimal(10) ** 19) + F.col("id")
+    monthly = (
+        history.filter(F.col("point_name").isNotNull() & F.col("cumulative_settlement").isNotNull() & ~F.isnan("cumulative_settlement"))
+        .groupBy("point_name", F.date_format("obs_date", "yyyy-MM").alias("month"))
+        .agg(F.max_by("cumulative_settlement", place).alias("settled"))
+    )
+    placed = points.select("road_id", "point_name", "x_coord", "y_coord", chainage_metres(F.col("chainage")).alias("_pos"))
+    placed = placed.filter(F.col("road_id").isNotNull() & F.col("_pos").isNotNull())
+    values = ["point_name", "settled", "x_coord", "y_coord"]
+    nxt = with_next(placed.join(monthly, "point_name"), ["road_id", "month"], ["_pos", "point_name"], values, prefix="_next_")
+    pairs = nxt.filter(F.col("_next_point_name").isNotNull()).select(
+        "road_id",
+        "month",
+        "point_name",
+        F.col("_next_point_name").alias("next_point"),
+        (exact(F.col("_next_settled")) - exact(F.col("settled"))).cast("double").alias("difference_mm"),
+        "x_coord",
+        "y_coord",
+        F.col("_next_x_coord").alias("_nx"),
+        F.col("_next_y_coord").alias("_ny"),
+    )
+    gradient = F.when(F.col("distance_m") >= MIN_SPAN_M, F.abs("difference_mm") / F.col("distance_m"))
+    return _measured(pairs).select("road_id", "month", "point_name", "next_point", "difference_mm", "distance_m", gradient.alias("gradient"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundwatch.operators import cleaning, merge, quality, risk, roads, series, spatial, summary, zones
+from groundwatch.operators import cleaning, gauges, merge, quality, risk, roads, series, spatial, summary, zones
 from groundwatch.operators import scoring
 from groundwatch.plans import loads, reports
 from groundwatch.schemas import HISTORY, POINT_FEED, POINT_FIELDS, POINTS, READING_EXTRA, READING_FEED, READING_FIELDS, ROADS
@@ -153,6 +153,11 @@ def cumulative_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.cumulative_drift(read_table(spark, tables_dir, HISTORY))
 
 
+def settlement_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 90) -> DataFrame:
+    """Each point's settlement horizon_days after its last reading, from its slowing curve, with its risk level."""
+    return series.settlement_forecast(*_tables(spark, tables_dir, POINTS, HISTORY), horizon_days)
+
+
 def settlement_rebounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings where cumulative settlement falls below the previous reading."""
     return series.settlement_rebounds(read_table(spark, tables_dir, HISTORY))
@@ -203,6 +208,11 @@ def road_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.road_risk_summary(points, stats, road_table)
 
 
+def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per road and month: readings, greatest settlement, and points newly at medium or high risk."""
+    return risk.monthly_report(*_tables(spark, tables_dir, POINTS, HISTORY, ROADS))
+
+
 def neighbour_risk(spark: SparkSession, tables_dir: str, distance_m: float = 500.0) -> DataFrame:
     """Neighbours of each high-risk point within distance_m, with their levels."""
     points = read_table(spark, tables_dir, POINTS)
@@ -253,6 +263,11 @@ def point_spacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.point_spacing(read_table(spark, tables_dir, POINTS))
 
 
+def differential_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per road and month, how far each point and the next one read have settled apart."""
+    return spatial.differential_settlement(*_tables(spark, tables_dir, POINTS, HISTORY))
+
+
 def nearby_points(spark: SparkSession, tables_dir: str, point_name: str = "GNSS-01", distance_m: float = 500.0) -> DataFrame:
     """Points within distance_m of one named point."""
     return spatial.nearby_points(read_table(spark, tables_dir, POINTS), point_name, distance_m)
@@ -350,6 +365,11 @@ def orphan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_observations(history, cleaning.clean_observations(feed).rows, points)
 
 
+def daily_gauge_series(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
+    """One value per point and day from all readings delivered for it, without outliers."""
+    return gauges.daily_gauge_series(read_table(spark, tables_dir, READING_FEED), factor)
+
+
 def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each delivered reading file arrives relative to its readings."""
     return quality.delivery_lateness(read_table(spark, tables_dir, READING_FEED))

@@ -19,7 +19,7 @@ PLAN_ONLY = [
     "place_survey_points", "observation_schedule", "reading_gaps", "neighbour_risk", "batch_quality",
     "table_counts", "remark_mismatch", "cumulative_drift", "settlement_rebounds", "period_continuity",
     "rate_remark", "risk_level", "risk_counts", "summary_text", "road_risk_summary", "upsert_observations",
-    "point_refresh_impact", "missing_profile",
+    "point_refresh_impact", "missing_profile", "daily_gauge_series", "settlement_forecast", "differential_settlement", "monthly_report",
 ]
 
 
@@ -48,6 +48,14 @@ def test_keep_last_trims_before_the_shuffle(spark, tables_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("name, trimmed", [("clean_observations", 5), ("delivery_lateness", 2), ("batch_quality", 5), ("daily_gauge_series", 3)])
+def test_each_cell_is_parsed_once(spark, tables_small, name, trimmed):
+    plan = getattr(jobs, name)(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    scans = plan.count("FileScan")
+    # Trimming each cell, and rewriting the date.
+    assert plan.count("regexp_replace(") <= scans * (trimmed + 1)
+
+
 def test_scans_prune_columns_and_push_filters(spark, tables_small):
     plan = _plan(jobs.settlement_trend(spark, tables_small))
     assert "PushedFilters: [IsNotNull(point_name), EqualTo(point_name,GNSS-01)]" in plan
