@@ -165,6 +165,48 @@ def orphans(readings: DataFrame, points: DataFrame) -> DataFrame:
     return readings.filter(F.col("point_name").isNotNull()).join(names, "point_name", "left_anti")
 
 
+def rejected_files(readings: DataFrame, points: DataFrame) -> DataFrame:
+    """Delivered files that break a reading-load rule, from rows that are cleaned file by file.
+
+    Output: ``batch_id``, the ``rules`` broken (a name over 20 characters, a remark over
+    50, or a name that is no stored point) and ``rows_broken``.
+    """
+    rules = [
+        readings.filter(F.char_length("point_name") > MAX_POINT_NAME).select("batch_id", F.lit("length_point_name").alias("rule")),
+        readings.filter(F.char_length("remark") > MAX_REMARK).select("batch_id", F.lit("length_remark").alias("rule")),
+        orphans(readings.select("batch_id", "point_name"), points).select("batch_id", F.lit("orphan").alias("rule")),
+    ]
+    broken = reduce(DataFrame.unionByName, rules)
+    return broken.groupBy("batch_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"), F.count(F.lit(1)).alias("rows_broken"))
+
+
+def file_quality_reports(tagged: DataFrame, rows: DataFrame, columns: list[str], dataset: str, generated_at: str) -> DataFrame:
+    """One quality report for each delivered file, in the form of :func:`quality_report`.
+
+    ``tagged`` holds every delivered row with the flags of cleaning, ``rows`` the cleaned
+    ones; both have ``batch_id``.  Cleaning keeps one row per key, so no file has duplicates.
+    """
+    notes = tagged.groupBy("batch_id").agg(F.count_if("_blank").alias("blank"), F.count_if("_dropped").alias("dropped"), F.count_if("_usable").alias("usable"))
+    missing = [F.count_if(missing_cell(rows, c)).alias(f"_m{i}") for i, c in enumerate(columns)]
+    files = notes.join(rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_rows"), *missing), "batch_id", "left").fillna(0)
+    cells = reduce(Column.__add__, [F.col(f"_m{i}") for i in range(len(columns))])
+    metrics = F.struct(
+        F.col("_rows").alias("total_rows"),
+        F.lit(0).cast("bigint").alias("duplicate_rows"),
+        cells.alias("missing_cells"),
+        safe_rate(cells, F.col("_rows") * len(columns)).alias("missing_rate"),
+        F.lit(0.0).alias("duplicate_rate"),
+    )
+    return files.select(
+        "batch_id",
+        F.lit(dataset).alias("dataset"),
+        F.lit(generated_at).alias("generated_at"),
+        metrics.alias("metrics"),
+        F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.col(f"_m{i}"))]).alias("column_missing"),
+        F.struct(F.col("dropped").alias("dropped_rows"), (F.col("usable") - F.col("_rows")).alias("deduped_rows"), F.col("blank").alias("blank_key_rows")).alias("notes"),
+    )
+
+
 def orphan_observations(history: DataFrame, batch: DataFrame, points: DataFrame) -> DataFrame:
     """Orphan readings of the stored history ('history') and of a cleaned batch ('batch')."""
     cols = ["point_name", "obs_date", "cumulative_settlement"]

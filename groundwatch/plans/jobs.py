@@ -570,9 +570,8 @@ def stream_point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after ingesting each accepted delivered file exactly once, in order."""
-    folder = run_folder(spark, "stream-ingest")
-    points, history = _tables(spark, tables_dir, POINTS, HISTORY)
+    store, folder = _store(spark, tables_dir, "stream-ingest")
     stream = streams.reading_table_stream(spark, table_path(tables_dir, READING_FEED))
-    dirs = streams.IngestFolders(f"{folder}/accepted", f"{folder}/quarantine")
-    _drain(streams.start_ingest(stream, points, dirs, f"{folder}/checkpoint"))
-    return streams.ingested_history(spark, history, dirs.accepted, _now())
+    _drain(streams.start_staging(stream, f"{folder}/log", f"{folder}/checkpoint"))
+    streams.apply_deliveries(store, f"{folder}/log", _now())
+    return store.read(HISTORY)

@@ -11,28 +11,25 @@ instead of duplicating rows.
   (point_name, obs_date) in Spark's state store (a streaming aggregation with
   map-side partial merging) and logs each micro-batch's changed keys.
   :func:`rate_alerts` and :func:`point_summary` read that log back.
-* :func:`start_ingest` cleans each delivered file on its own, quarantines files
-  that break a load rule, and logs accepted rows; :func:`ingested_history`
-  applies them to the stored history in file order.
+* :func:`start_staging` takes delivered lines into a log, and :func:`apply_deliveries`
+  cleans each delivered file on its own, quarantines files that break a load rule,
+  and merges the others into the stored history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundwatch.operators.cleaning import clean_observations, prepare_readings
-from groundwatch.operators.merge import upsert_observations
-from groundwatch.operators.quality import orphans
+from groundwatch.operators.cleaning import clean_observations, keep_last, prepare_readings
+from groundwatch.operators.merge import KEY, upsert_observations
+from groundwatch.operators.quality import rejected_files
 from groundwatch.session import checkpoint_root, hadoop_path
-from groundwatch.schemas import HISTORY_COLUMNS, MAX_POINT_NAME, MAX_REMARK, READING_FEED_SCHEMA, READING_FIELDS
-
-KEY = ["point_name", "obs_date"]
+from groundwatch.schemas import HISTORY, HISTORY_COLUMNS, POINTS, READING_FEED_SCHEMA, READING_FIELDS
+from groundwatch.sources.store import TableStore
 
 
 def reading_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,62 +100,59 @@ def point_summary(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-@dataclass
-class IngestFolders:
-    """Where the ingest query logs accepted rows and quarantined files."""
-
-    accepted: str
-    quarantine: str
+# What the ingest stores besides the history: the latest accepted delivery of each key, and every file's outcome.
+DELIVERED = "delivered_readings"
+FILES = "delivered_files"
+DELIVERED_SCHEMA = "received_at timestamp_ntz, batch_id long, point_name string, obs_date date, period int, settlement_rate double, cumulative_settlement double, remark string"
+FILES_SCHEMA = "batch_id long, status string, rules array<string>, rows_broken long, epoch int"
 
 
-def start_ingest(stream: DataFrame, points: DataFrame, folders: IngestFolders, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the query that cleans each delivered file alone and logs accepted or rejected files.
-
-    A file is rejected whole when its cleaned rows break a reading-load rule
-    (name over 20 characters, remark over 50, name not a stored point); its
-    batch_id and the rules broken go to the quarantine log.
-    """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        cleaned = clean_observations(batch, within=["batch_id"]).rows
-        cleaned = cleaned.select("batch_id", "received_at", *READING_FIELDS).persist()
-        # Keys are unique within a file after cleaning; the remaining rules are per row.
-        broken = reduce(
-            DataFrame.unionByName,
-            [
-                cleaned.filter(F.char_length("point_name") > MAX_POINT_NAME).select("batch_id", F.lit("length_point_name").alias("rule")),
-                cleaned.filter(F.char_length("remark") > MAX_REMARK).select("batch_id", F.lit("length_remark").alias("rule")),
-                orphans(cleaned.select("batch_id", "point_name"), points).select("batch_id", F.lit("orphan").alias("rule")),
-            ],
-        )
-        rejected = broken.groupBy("batch_id").agg(
-            F.array_sort(F.collect_set("rule")).alias("rules"), F.count(F.lit(1)).alias("rows_broken")
-        )
-        _write_epoch(rejected, folders.quarantine, epoch_id)
-        accepted = cleaned.join(rejected.select("batch_id"), "batch_id", "left_anti")
-        _write_epoch(accepted, folders.accepted, epoch_id)
-        cleaned.unpersist()
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+def start_staging(stream: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query that takes delivered lines, as they are, into a log of micro-batches."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, epoch_id: _write_epoch(batch, log_dir, epoch_id))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def ingested_history(spark: SparkSession, history: DataFrame, accepted_dir: str, run_time: dt.datetime) -> DataFrame:
-    """The stored history after applying every accepted file in (received_at, batch_id) order.
+def apply_deliveries(store: TableStore, log_dir: str, run_time: dt.datetime) -> DataFrame:
+    """Store what was staged since the last call; returns the outcome of every file so far.
+
+    Each delivered file is cleaned alone and judged whole, however many micro-batches its
+    lines came in.  A file that breaks a load rule is quarantined: its number and the rules
+    go to the table of files, and lines of it that arrive later are refused too.  The rows of
+    accepted files are merged into the stored history in order of (received_at, batch_id).
+    The latest delivery of each key is stored as well, so a late file, however late, does not
+    displace a later one, and earlier micro-batches are never read again.
 
-    Applying files one after another equals taking, per key, the row of the
-    latest accepted file and merging that once; late files need no cutoff.
+    The table of files is written last.  After a stop the same files are applied again,
+    which changes no value, id or load time.
     """
-    accepted = spark.read.parquet(accepted_dir)
-    latest = accepted.groupBy(*KEY).agg(
-        F.max(F.struct("received_at", "batch_id", "period", "settlement_rate", "cumulative_settlement", "remark")).alias("v")
-    ).select(*KEY, "v.*")
-    # The merge reads the latest rows twice (their months, then the rows), so they are computed once.
+    spark = store.spark
     checkpoint_root(spark)
-    return upsert_observations(history, latest.checkpoint(), run_time).select(*HISTORY_COLUMNS)
-
-
-def quarantined_files(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Rejected files with the rules they broke."""
-    return spark.read.parquet(quarantine_dir)
+    files = store.read(FILES, FILES_SCHEMA)
+    if not hadoop_path(spark, log_dir)[0].exists(hadoop_path(spark, log_dir)[1]):
+        return files
+    applied = files.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
+    lines = spark.read.parquet(log_dir).filter(F.col("epoch") > applied)
+    if lines.isEmpty():
+        return files
+    cleaned = clean_observations(lines, within=["batch_id"]).rows.select("received_at", "batch_id", *READING_FIELDS).checkpoint()
+    broken = rejected_files(cleaned, store.read(POINTS))
+    taken = lines.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    refused = files.filter("status = 'rejected'").select("batch_id", F.col("rules").alias("_rules"), F.col("rows_broken").alias("_broken"))
+    judged = taken.join(broken, "batch_id", "left").join(refused, "batch_id", "left").select(
+        "batch_id",
+        F.when(F.coalesce("rules", "_rules").isNotNull(), "rejected").otherwise("accepted").alias("status"),
+        F.coalesce("rules", "_rules").alias("rules"),
+        F.coalesce("rows_broken", "_broken", F.lit(0)).alias("rows_broken"),
+        "epoch",
+    ).checkpoint()
+    new = cleaned.join(judged.filter("status = 'accepted'"), "batch_id", "left_semi")
+    version = ["received_at", "batch_id"]
+    delivered = keep_last(store.read(DELIVERED, DELIVERED_SCHEMA).unionByName(new), KEY, version).checkpoint()
+    changed = delivered.join(new.select(*KEY).distinct(), KEY, "left_semi")
+    store.commit(HISTORY, upsert_observations(store.read(HISTORY), changed.checkpoint(), run_time).select(*HISTORY_COLUMNS))
+    store.commit(DELIVERED, delivered)
+    store.commit(FILES, files.join(judged, "batch_id", "left_anti").unionByName(judged))
+    return store.read(FILES)

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from groundwatch.operators import merge
+from groundwatch.operators.cleaning import clean_observations
 from groundwatch.plans import jobs, loads
 from groundwatch.schemas import HISTORY, HISTORY_SCHEMA, POINTS, POINTS_SCHEMA
 from groundwatch.sources.files import read_delivered_csv, write_csv
@@ -81,9 +83,9 @@ def test_import_observations_replay_and_rejection(spark):
     reports = [p for p in os.listdir(f"{root}/reports") if p.startswith("quality_report__settlement_observations__")]
     assert len(reports) == 2
     orphan = spark.createDataFrame([(8, 1, dt.datetime(2024, 3, 1), "ZZ", "2024-01-03", "1", "1", "1", None, None)], READING_FEED)
-    before = store.current_paths(HISTORY)
+    before = store.current_path(HISTORY)
     res3 = loads.import_observations(store, orphan, RUN, f"{root}/reports")
-    assert res3.status == "rejected" and store.current_paths(HISTORY) == before
+    assert res3.status == "rejected" and store.current_path(HISTORY) == before
     assert {r.rule for r in res3.violations.collect()} == {"orphan"}
 
 
@@ -97,9 +99,9 @@ def test_import_points_cascade_and_rejection(spark):
     res = loads.import_points(store, good, RUN, f"{root}/reports", cascade=True)
     assert store.read(HISTORY).count() == 0
     bad = spark.createDataFrame([(2, 1, t, "X" * 21, "K0+1", "1", "1", "1", "p")], POINT_FEED)
-    before = store.current_paths(POINTS)
+    before = store.current_path(POINTS)
     res = loads.import_points(store, bad, RUN, f"{root}/reports")
-    assert res.status == "rejected" and store.current_paths(POINTS) == before
+    assert res.status == "rejected" and store.current_path(POINTS) == before
 
 
 def test_daily_import_stops_at_rejection(spark):
@@ -151,66 +153,142 @@ def test_stream_alerts_retract_and_survive_restart(spark):
     assert summary["A"].readings == 1 and summary["A"].max_cumulative == 4.0
 
 
-def test_stream_ingest_quarantines_and_applies_in_order(spark):
-    work = tempfile.mkdtemp(prefix="ingest-")
-    _feed_files(spark, f"{work}/files")
-    landing = f"{work}/landing"
-    os.makedirs(landing)
-    import shutil
-
-    for name in ("f1", "f2"):
-        src = f"{work}/files/{name}"
-        part = [p for p in os.listdir(src) if p.endswith(".parquet")][0]
-        shutil.copy(f"{src}/{part}", f"{landing}/{name}.parquet")
-    points = spark.createDataFrame(_points_rows(), POINTS_SCHEMA)
-    dirs = streams.IngestFolders(f"{work}/accepted", f"{work}/quarantine")
-    q = streams.start_ingest(streams.reading_file_stream(spark, landing, max_files_per_trigger=1), points, dirs, f"{work}/ck")
-    q.processAllAvailable()
-    q.stop()
-    quarantined = streams.quarantined_files(spark, dirs.quarantine).collect()
-    assert [(r.batch_id, r.rules) for r in quarantined] == [(2, ["orphan"])]
-    hist = {(r.point_name, r.obs_date): r for r in streams.ingested_history(spark, _history(spark), dirs.accepted, RUN).collect()}
-    assert hist[("A", D)].settlement_rate == 6.0 and hist[("A", D)].id == 1
-    assert hist[("B", D)].settlement_rate == 7.0
-    assert ("ZZ", D + dt.timedelta(days=1)) not in hist
-
-
-def test_stream_ingest_restart_gives_the_same_history(spark):
-    import shutil
-
-    work = tempfile.mkdtemp(prefix="ingest-restart-")
-    _feed_files(spark, f"{work}/files")
-    points = spark.createDataFrame(_points_rows(), POINTS_SCHEMA)
-
-    def land(landing, name):
-        src = f"{work}/files/{name}"
-        part = [p for p in os.listdir(src) if p.endswith(".parquet")][0]
-        shutil.copy(f"{src}/{part}", f"{landing}/{name}.parquet")
-
-    def run(landing, dirs, ck):
-        q = streams.start_ingest(streams.reading_file_stream(spark, landing), points, dirs, ck)
-        q.processAllAvailable()
-        q.stop()
-
-    # One uninterrupted run over both files.
-    once = f"{work}/once"
-    os.makedirs(once)
-    land(once, "f1")
-    land(once, "f2")
-    dirs_once = streams.IngestFolders(f"{work}/once_acc", f"{work}/once_q")
-    run(once, dirs_once, f"{work}/once_ck")
-    # A run stopped after the first file and restarted on the same checkpoint.
-    twice = f"{work}/twice"
-    os.makedirs(twice)
-    land(twice, "f1")
-    dirs_twice = streams.IngestFolders(f"{work}/twice_acc", f"{work}/twice_q")
-    run(twice, dirs_twice, f"{work}/twice_ck")
-    land(twice, "f2")
-    run(twice, dirs_twice, f"{work}/twice_ck")
-    cols = ["point_name", "obs_date", "period", "settlement_rate", "cumulative_settlement", "remark"]
-    a = streams.ingested_history(spark, _history(spark), dirs_once.accepted, RUN).select(*cols).collect()
-    b = streams.ingested_history(spark, _history(spark), dirs_twice.accepted, RUN).select(*cols).collect()
-    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+class _Ingest:
+    """A landing folder with its stream, log and store; made-up deliveries arrive one file at a time."""
+
+    def __init__(self, spark):
+        self.spark, self.work = spark, tempfile.mkdtemp(prefix="ingest-")
+        self.store, _ = _store(spark, _points_rows(), _history(spark))
+        os.makedirs(f"{self.work}/landing")
+
+    def land(self, name, rows):
+        self.spark.createDataFrame(rows, READING_FEED).coalesce(1).write.parquet(f"{self.work}/files/{name}")
+        part = next(p for p in os.listdir(f"{self.work}/files/{name}") if p.endswith(".parquet"))
+        os.rename(f"{self.work}/files/{name}/{part}", f"{self.work}/landing/{name}.parquet")
+
+    def stage(self):
+        stream = streams.reading_file_stream(self.spark, f"{self.work}/landing", max_files_per_trigger=1)
+        query = streams.start_staging(stream, f"{self.work}/log", f"{self.work}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+
+    def apply(self, run_time=RUN):
+        return {r.batch_id: (r.status, r.rules) for r in streams.apply_deliveries(self.store, f"{self.work}/log", run_time).collect()}
+
+    def history(self):
+        return {(r.point_name, r.obs_date): r for r in self.store.read(HISTORY).collect()}
+
+
+def _line(batch, line, day, point, date, rate, remark=None):
+    return (batch, line, dt.datetime(2024, 2, day), point, date, "1", rate, rate, remark, None)
+
+
+FIRST = [_line(1, 1, 1, "A", "2024-01-01", "6.0"), _line(1, 2, 1, "B", "2024-01-05", "7.0")]
+ORPHAN = [_line(2, 1, 5, "A", "2024-01-01", "4.0"), _line(2, 2, 5, "ZZ", "2024-01-02", "9.0")]
+LATER = [_line(3, 1, 6, "A", "2024-01-01", None), _line(3, 2, 6, "C", "2024-01-09", "2.0")]
+
+
+def test_stream_ingest_stores_accepted_files_once_and_quarantines_the_others(spark):
+    ingest = _Ingest(spark)
+    ingest.land("f1", FIRST)
+    ingest.land("f2", ORPHAN)
+    ingest.stage()
+    assert ingest.apply() == {1: ("accepted", None), 2: ("rejected", ["orphan"])}
+    stored = ingest.history()
+    assert (stored["A", D].settlement_rate, stored["A", D].id) == (6.0, 1)
+    new = stored["B", dt.date(2024, 1, 5)]
+    assert (new.settlement_rate, new.created_at) == (7.0, RUN) and len(stored) == 4
+    version = ingest.store.current_path(HISTORY)
+    ingest.apply(RUN + dt.timedelta(days=1))  # Nothing new has arrived.
+    assert ingest.store.current_path(HISTORY) == version and ingest.history() == stored
+
+
+def test_stream_ingest_restarts_and_takes_late_files_in_file_order(spark):
+    once, twice = _Ingest(spark), _Ingest(spark)
+    for name, rows in (("f1", FIRST), ("f3", LATER)):
+        once.land(name, rows)
+    once.stage()
+    once.apply()
+    twice.land("f3", LATER)
+    twice.stage()
+    twice.apply()
+    before = twice.history()
+    twice.land("f1", FIRST)  # Older than what is stored, but arrives last.
+    twice.stage()
+    twice.apply(RUN + dt.timedelta(days=1))
+    values = lambda rows: {k: (r.period, r.settlement_rate, r.cumulative_settlement) for k, r in rows.items()}
+    assert values(once.history()) == values(twice.history()) and once.history()["A", D].settlement_rate is None
+    assert all(twice.history()[k] == r for k, r in before.items() if k[0] == "C")
+
+
+def test_a_file_in_two_micro_batches_is_judged_as_one(spark):
+    ingest = _Ingest(spark)
+    ingest.land("part1", ORPHAN[:1])
+    ingest.land("part2", ORPHAN[1:])
+    ingest.stage()
+    assert len(os.listdir(f"{ingest.work}/log")) >= 2
+    assert ingest.apply() == {2: ("rejected", ["orphan"])} and ingest.history()["A", D].settlement_rate == 1.0
+    ingest.land("part3", [_line(2, 3, 5, "B", "2024-01-01", "1.5")])
+    ingest.stage()
+    assert ingest.apply()[2] == ("rejected", ["orphan"]) and ingest.history()["B", D].settlement_rate == 6.0
+
+
+def test_ingest_after_a_stop_before_the_files_were_noted(spark, monkeypatch):
+    ingest = _Ingest(spark)
+    ingest.land("f1", FIRST)
+    ingest.stage()
+    commit = ingest.store.commit
+
+    def stopped(name, df):
+        if name == streams.FILES:
+            raise RuntimeError("stopped")
+        return commit(name, df)
+
+    monkeypatch.setattr(ingest.store, "commit", stopped)
+    with pytest.raises(RuntimeError):
+        ingest.apply()
+    stored = ingest.history()
+    monkeypatch.setattr(ingest.store, "commit", commit)
+    ingest.apply(RUN + dt.timedelta(days=1))
+    assert ingest.history() == stored
+
+
+def test_backfill_equals_loading_the_files_one_by_one(spark):
+    work = tempfile.mkdtemp(prefix="backfill-")
+    t = dt.datetime(2024, 1, 1)
+    cells = ["point_name", "chainage", "x_coord", "y_coord", "h_initial", "point_type"]
+    points = spark.createDataFrame([(n, "K0+1", "108.5", "36.1", None, "two\nlines") for n in "ABC"], ", ".join(f"{c} string" for c in cells))
+    write_csv(points.coalesce(1), f"{work}/archive/points")
+    files = {
+        (20, 5): [("A", "2024-01-01", "1", "note\nwith, breaks"), ("A", "2024-01-01", "2", None), ("B", "2024-01-02", "1", None)],
+        (10, 7): [(" A ", "2024/1/1", "9", "early"), ("C", "bad", "1", None)],
+        (30, 1): [("A", "2024-01-01", "abc", None), ("Q", "2024-01-01", "1", None)],
+        (30, 2): [("B", "2024-01-02", "NA", "x"), ("C", "2024-01-03", "3", None)],
+        (40, 3): [(None, "2024-01-02", "1", None)],
+        (50, 4): [("A", "2024-01-04", "1", "r" * 51)],
+    }
+    one_by_one = TableStore(spark, f"{work}/single")
+    one_by_one.commit(HISTORY, spark.createDataFrame([], HISTORY_SCHEMA))
+    assert loads.import_points(one_by_one, read_delivered_csv(spark, f"{work}/archive/points"), RUN, f"{work}/r1").status == "loaded"
+    expected, held = {("points", 0): ("loaded", 3, 3, 0)}, set()
+    for (arrived, batch), rows in sorted(files.items()):
+        lines = [(p, d, "1", v, v, remark, None) for p, d, v, remark in rows]
+        file = spark.createDataFrame(lines, "point_name string, obs_date string, period string, settlement_rate string, cumulative_settlement string, remark string, instrument string")
+        path = write_csv(file.coalesce(1), f"{work}/archive/readings/arrived={arrived}/batch_id={batch}")
+        result = loads.import_observations(one_by_one, read_delivered_csv(spark, path), RUN, f"{work}/r1")
+        keys = {(r.point_name, r.obs_date) for r in clean_observations(read_delivered_csv(spark, path)).rows.collect()}
+        new = len(keys - held) if result.status == "loaded" else 0
+        expected["readings", batch] = (result.status, len(keys), new, len(keys) - new if result.status == "loaded" else 0)
+        held |= keys if result.status == "loaded" else set()
+    rebuilt = TableStore(spark, f"{work}/rebuilt")
+    log = loads.backfill(rebuilt, f"{work}/archive", RUN, f"{work}/r2").collect()
+    assert {(r.dataset, r.batch_id): tuple(r)[2:] for r in log} == expected
+    assert {r.status for r in log} == {"loaded", "rejected"}
+    for name in (POINTS, HISTORY):
+        a, b = (sorted(map(str, store.read(name).drop("id", "created_at").collect())) for store in (one_by_one, rebuilt))
+        assert a == b and a
+    reports = next(p for p in os.listdir(f"{work}/r2") if p.startswith("quality_reports__"))
+    assert {r.batch_id for r in spark.read.json(f"{work}/r2/{reports}").collect()} == {k[1] for k, v in expected.items() if k[0] == "readings" and v[0] == "loaded"}
 
 
 def test_full_run_loaded_path_writes_everything(spark):
@@ -248,27 +326,26 @@ def test_full_run_loaded_path_writes_everything(spark):
 
 def test_commit_after_a_stopped_write(spark):
     store, root = _store(spark, _points_rows(), _history(spark))
-    _history(spark).limit(1).write.parquet(f"{root}/{HISTORY}/v00000003")  # left behind, never committed
+    _history(spark).limit(1).write.parquet(f"{root}/{HISTORY}/v00000003")
+    os.remove(f"{root}/{HISTORY}/v00000003/_SUCCESS")  # As a stopped write leaves it.
     assert store.read(HISTORY).count() == 3
     store.commit(HISTORY, _history(spark).limit(2))
     assert store.read(HISTORY).count() == 2 and store.read(POINTS).count() == 3
 
 
-def test_reading_load_writes_only_the_months_it_touches(spark):
+def test_reading_load_changes_only_the_keys_it_holds(spark):
     store, root = _store(spark, _points_rows(), _history(spark))
     t = dt.datetime(2024, 5, 1)
 
     def load(*readings):
         rows = [(7, i, t, "A", date, "1", rate, rate, None, None) for i, (date, rate) in enumerate(readings)]
-        result = loads.import_observations(store, spark.createDataFrame(rows, READING_FEED), RUN, f"{root}/reports")
-        assert result.status == "loaded"
-        return [os.path.basename(path) for path in result.written]
+        assert loads.import_observations(store, spark.createDataFrame(rows, READING_FEED), RUN, f"{root}/reports").status == "loaded"
 
-    load(("2031-03-01", "1.0"), ("2031-04-01", "2.0"))  # The first load stores all months apart.
+    load(("2031-03-01", "1.0"), ("2031-04-01", "2.0"))
     before = {(r.point_name, r.obs_date): r for r in store.read(HISTORY).collect()}
     assert len(before) == 5
-    assert load(("2031-04-01", "3.0"), ("2031-04-02", "4.0")) == ["month=2031-04"]
-    assert load(("2031-05-01", "5.0")) == ["month=2031-05"]
+    load(("2031-04-01", "3.0"), ("2031-04-02", "4.0"))
+    load(("2031-05-01", "5.0"))
     rows = store.read(HISTORY).collect()
     after = {(r.point_name, r.obs_date): r for r in rows}
     changed = {key[1] for key, row in after.items() if row != before.get(key)}
