@@ -274,7 +274,7 @@ def test_backfill_equals_loading_the_files_one_by_one(spark):
     for (arrived, batch), rows in sorted(files.items()):
         lines = [(p, d, "1", v, v, remark, None) for p, d, v, remark in rows]
         file = spark.createDataFrame(lines, "point_name string, obs_date string, period string, settlement_rate string, cumulative_settlement string, remark string, instrument string")
-        path = write_csv(file.coalesce(1), f"{work}/archive/readings/arrived={arrived}/batch_id={batch}")
+        path = write_csv(file.coalesce(1), f"{work}/archive/readings/delivery={arrived}-{batch}")
         result = loads.import_observations(one_by_one, read_delivered_csv(spark, path), RUN, f"{work}/r1")
         keys = {(r.point_name, r.obs_date) for r in clean_observations(read_delivered_csv(spark, path)).rows.collect()}
         new = len(keys - held) if result.status == "loaded" else 0
