@@ -1,17 +1,16 @@
 """Quality rules: statistics of each text, and lines that too many documents of a host share.
 
-Lines are compared by a hash of their normalised form, and a line's distinct
-documents are counted per host.  Equal texts are one document.  So are near copies:
-texts with hardly a word outside the lines, or edited forms of the lines, that many
-others have.  They count once for the longest such line.  Lines above the limits
-are removed, and a document that has lost most of its words to this is rejected.
+Lines are compared by a hash of their normalised form, and a line's distinct documents
+are counted per host; equal texts are one document.  Lines above the limits are removed,
+and a document that has lost most of its words to this is rejected.  That holds for
+near copies too: where a host repeats one article in many slightly different versions,
+its lines are shared lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,7 @@ from groundwatch.llm.text import kept, text_batches, utf8, window_hashes, word_h
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-LINE = "array<struct<hash:long,words:int,samples:array<long>>>"
-# Runs of so many words are sampled from each line; an edited line keeps most of its samples.
-RUN = 4
-SAMPLES = np.random.default_rng(RUN).integers(1 << 63, size=4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LINE = "array<struct<hash:long,words:int>>"
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -37,8 +33,7 @@ class Limits:
     A line goes if more documents of its host than ``line_documents``, and than
     ``line_share`` of them, carry it.  A document is rejected with fewer words
     than ``words``, with more than ``repeated`` of them in repeated three-word
-    windows, or if less than ``stay`` of them stay when shared lines go.  With less
-    than ``own`` of its words in lines unlike the common ones it is a near copy.
+    windows, or if less than ``stay`` of them stay when shared lines go.
     """
 
     words: int = 50
@@ -46,7 +41,6 @@ class Limits:
     line_documents: int = 20
     line_share: float = 0.005
     stay: float = 0.3
-    own: float = 0.08
 
 
 def repeated_words(hashes: np.ndarray, width: int = 3) -> int:
@@ -80,82 +74,45 @@ def line_hash(line: bytes) -> int | None:
     return xxh3_64_intdigest(b" ".join(words)) - (1 << 63) if words else None
 
 
-def distinct_lines(text: bytes) -> list[tuple[int, int, list[int]]]:
-    """Each distinct normalised line: its hash, the words in all its copies, and hashes of runs of words drawn from it."""
-    lines = [words for line in text.lower().split(b"\n") if (words := line.split())]
-    if not lines:
-        return []
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    ends = np.cumsum(sizes)
-    runs = window_hashes(word_hashes(chain.from_iterable(lines)), RUN)
-    # A run that reaches into the next line is never drawn.
-    inside = np.repeat(ends, sizes)[: len(runs)] - np.arange(len(runs)) >= RUN
-    drawn = np.full((len(SAMPLES), ends[-1]), np.iinfo(np.uint64).max)
-    drawn[:, : len(runs)] = np.where(inside, runs * SAMPLES[:, None], drawn[:, : len(runs)])
-    samples = np.minimum.reduceat(drawn, ends - sizes, axis=1).T.view(np.int64).tolist()
-    found: dict[int, tuple[int, list[int]]] = {}
-    for words, sample in zip(lines, samples):
-        key = xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
-        found[key] = (found.get(key, (0,))[0] + len(words), sample if len(words) >= RUN else [])
-    return [(key, n, sample) for key, (n, sample) in found.items()]
+def distinct_lines(text: bytes) -> list[tuple[int, int]]:
+    """Each distinct normalised line: its hash, and the words in all its copies."""
+    found: dict[int, int] = {}
+    for line in text.split(b"\n"):
+        key = line_hash(line)
+        if key is not None:
+            found[key] = found.get(key, 0) + len(line.split())
+    return list(found.items())
 
 
-def quality_verdicts(docs: DataFrame, limits: Limits = Limits(), key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Statistics and verdict of every document, one row for each input row.
-
-    Besides the statistics: ``base_failed`` (too short or too repetitive),
-    ``n_removed`` words in shared lines, the hashes ``removed`` of these lines, and
-    ``kept``.  A null text is empty, and a null host is a host of its own.
-    """
+def _judged(docs: DataFrame, limits: Limits, key: str, text: str, host: str) -> DataFrame:
+    """The verdict of every row, with its host and a hash of its text."""
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches, "_text"):
+        for batch, texts in text_batches(batches, "text"):
             columns = [pa.array(c, pa.int64()) for c in zip(*map(text_statistics, texts))] or [pa.array([], pa.int64())] * 5
-            lines = [[{"hash": h, "words": n, "samples": s} for h, n, s in distinct_lines(t)] for t in texts]
-            kind = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("samples", pa.list_(pa.int64()))]))
-            names = [*batch.schema.names[:2], *(s.split()[0] for s in STATISTICS.split(", ")), "_same", "_lines"]
+            lines = [[{"hash": h, "words": n} for h, n in distinct_lines(t)] for t in texts]
+            kind = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32())]))
+            names = [*batch.schema.names[:3], *(s.split()[0] for s in STATISTICS.split(", ")), "same", "lines"]
             same = pa.array([line_hash(t) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, same, pa.array(lines, kind)], names=names)
-
-    kinds = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host")).schema
-    schema = f"_key {kinds['_key'].dataType.simpleString()}, _host {kinds['_host'].dataType.simpleString()}, {STATISTICS}, _same long, _lines {LINE}"
-    rows = kept(
-        docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"), utf8(text).alias("_text"))
-        .mapInArrow(scanned, schema)
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    host_hash = F.coalesce(F.xxhash64("_host"), F.lit(0)).alias("host")
-    lines = rows.select("_row", host_hash, F.col("_same").alias("document"), "n_words", F.explode("_lines").alias("line")).select("_row", "host", "document", "n_words", "line.*")
-    sizes = rows.groupBy(host_hash).agg(F.count(F.lit(1)).alias("documents"))
-
-    def common(found: DataFrame, what: str) -> DataFrame:
-        """The values of ``what`` that more distinct documents of a host have than the limits allow."""
-        carriers = found.select("host", what, "document").distinct().groupBy("host", what).agg(F.count(F.lit(1)).alias("carriers"))
-        above = carriers.filter(F.col("carriers") > limits.line_documents).join(sizes, "host")
-        return above.filter(F.col("carriers") > limits.line_share * F.col("documents")).select("host", what)
-
-    frequent = kept(lines.drop("samples").join(common(lines, "hash"), ["host", "hash"], "left_semi"))
-    # In the documents with such lines, what else is like a line of many others.
-    samples = lines.join(frequent.select("_row").distinct(), "_row", "left_semi").withColumn("sample", F.explode("samples"))
-    edited = samples.join(common(samples, "sample"), ["host", "sample"], "left_semi")
-    part = ["_row", "n_words", "hash", "words"]
-    alike = edited.select(*part, F.lit(False).alias("whole")).unionByName(frequent.select(*part, F.lit(True).alias("whole")))
-    longest = F.max(F.when(F.col("whole"), F.struct("words", "hash")))["hash"]
-    copies = (
-        alike.groupBy(*part)
-        .agg(F.max("whole").alias("whole"))
-        .groupBy("_row", "n_words")
-        .agg(F.sum("words").alias("alike"), longest.alias("longest"))
-        .filter(F.col("n_words") - F.col("alike") < limits.own * F.col("n_words"))
-        .select("_row", "longest")
-    )
-    counted = frequent.join(copies, "_row", "left").withColumn("document", F.coalesce("longest", "document"))
-    shared = common(counted, "hash")
-    removed = frequent.join(shared, ["host", "hash"], "left_semi").groupBy("_row").agg(F.sum("words").alias("n_removed"), F.collect_list("hash").alias("removed"))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns, same, pa.array(lines, kind)], names=names)
+
+    rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.xxhash64(text).alias("text_hash"), utf8(text).alias("text"))
+    kinds = dict(rows.dtypes)
+    schema = f"key {kinds['key']}, host {kinds['host']}, text_hash long, {STATISTICS}, same long, lines {LINE}"
+    rows = kept(rows.mapInArrow(scanned, schema).withColumn("row", F.monotonically_increasing_id()))
+    of_host = F.coalesce(F.xxhash64("host"), F.lit(0)).alias("of_host")
+    lines = rows.select("row", of_host, "same", F.explode("lines").alias("line")).select("row", "of_host", "same", "line.*")
+    sizes = rows.groupBy(of_host).agg(F.count(F.lit(1)).alias("documents"))
+    carriers = lines.select("of_host", "hash", "same").distinct().groupBy("of_host", "hash").agg(F.count(F.lit(1)).alias("carriers"))
+    above = carriers.filter(F.col("carriers") > limits.line_documents).join(sizes, "of_host")
+    shared = above.filter(F.col("carriers") > limits.line_share * F.col("documents")).select("of_host", "hash")
+    removed = lines.join(shared, ["of_host", "hash"], "left_semi").groupBy("row").agg(F.sum("words").alias("n_removed"), F.collect_list("hash").alias("removed"))
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed", F.lit(0))
     failed = (n_words < limits.words) | (F.col("n_repeat_words") > limits.repeated * n_words)
-    return rows.drop("_lines", "_same", "_host").join(removed, "_row", "left").select(
-        F.col("_key").alias(key),
+    return rows.drop("lines", "same").join(removed, "row", "left").select(
+        "key",
+        "host",
+        "text_hash",
         *(s.split()[0] for s in STATISTICS.split(", ")),
         failed.alias("base_failed"),
         n_removed.alias("n_removed"),
@@ -164,6 +121,16 @@ def quality_verdicts(docs: DataFrame, limits: Limits = Limits(), key: str = "doc
     )
 
 
+def quality_verdicts(docs: DataFrame, limits: Limits = Limits(), key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+    """Statistics and verdict of every document, one row for each input row.
+
+    Besides the statistics: ``base_failed`` (too short or too repetitive),
+    ``n_removed`` words in shared lines, the hashes ``removed`` of these lines, and
+    ``kept``.  A null text is empty, and a null host is a host of its own.
+    """
+    return _judged(docs, limits, key, text, host).drop("host", "text_hash").withColumnRenamed("key", key)
+
+
 def without_lines(text: bytes, hashes: set[int]) -> bytes:
     """The text without the lines whose normalised form has one of the hashes."""
     return b"\n".join(line for line in text.split(b"\n") if line_hash(line) not in hashes)
@@ -172,21 +139,25 @@ def without_lines(text: bytes, hashes: set[int]) -> bytes:
 def keep_quality(docs: DataFrame, limits: Limits = Limits(), key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The documents that pass, all columns kept, their texts without shared lines.
 
-    Rows that repeat a key are copies of one document and share its verdict.
+    Each row has the verdict of its own text, also where keys are null or repeated.
     """
-    verdicts = quality_verdicts(docs, limits, key, text, host)
-    passed = verdicts.filter("kept").select(F.col(key).alias("_key"), F.col("removed").alias("_removed")).dropDuplicates(["_key"])
-    joined = docs.join(passed, docs[key].eqNullSafe(passed["_key"])).drop("_key")
-    at = docs.columns.index(text)
+    passed = _judged(docs, limits, key, text, host).filter("kept").select("key", "host", "text_hash", "removed").dropDuplicates(["key", "host", "text_hash"])
+    passed = passed.select(F.struct("key", "host", "text_hash").alias("of"), "removed").alias("verdict")
+    same = F.xxhash64(docs[text]) == F.col("verdict.of.text_hash")
+    for column, name in ((key, "key"), (host, "host")):
+        same = same & docs[column].eqNullSafe(F.col(f"verdict.of.{name}"))
+    joined = docs.join(passed, same).select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("verdict.removed").alias("removed"))
+    docs_columns = docs.columns
+    at = docs_columns.index(text)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, removed = batch.columns
+            columns, removed = batch.column("row").flatten(), batch.column("removed")
             texts = [
                 without_lines(t.encode(), set(hashes)).decode() if t and hashes else t
                 for t, hashes in zip(columns[at].to_pylist(), removed.to_pylist())
             ]
-            columns[at] = pa.array(texts, batch.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=docs_columns)
 
     return joined.mapInArrow(cleaned, docs.schema)

@@ -195,22 +195,27 @@ def written_spans(found: Column) -> Column:
 def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in brackets, such as ``[EMAIL]``.
 
-    Rows that repeat a key are copies of one document.
+    Spans are joined to the text they were found in, not only to its key, so null and
+    repeated keys do no harm.
     """
-    found = find_personal_data(docs, key, text).filter(F.size("found") > 0).dropDuplicates([key])
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    rows = texts.select(F.struct("key", "text_hash").alias("whose"), "text")
+    found = find_personal_data(rows, "whose", "text").filter(F.size("found") > 0).dropDuplicates(["whose"])
     by_start = F.array_sort(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    found = found.select(F.col(key).alias("_key"), by_start.alias("_spans"))
+    found = found.select("whose", by_start.alias("spans")).alias("pii")
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    written = docs[text]
     # Overlapping spans leave nothing between them.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     masked = F.aggregate(
-        "_spans",
+        "pii.spans",
         start,
         lambda made, s: F.struct(
-            F.concat(made["done"], F.substring(F.col(text), made["at"].cast("int") + 1, F.greatest(F.lit(0), s["start"] - made["at"]).cast("int")), F.get(names, s["kind"])).alias("done"),
+            F.concat(made["done"], F.substring(written, made["at"].cast("int") + 1, F.greatest(F.lit(0), s["start"] - made["at"]).cast("int")), F.get(names, s["kind"])).alias("done"),
             F.greatest(made["at"], s["end"]).alias("at"),
         ),
-        lambda made: F.concat(made["done"], F.substring(F.col(text), made["at"].cast("int") + 1, F.length(text))),
+        lambda made: F.concat(made["done"], F.substring(written, made["at"].cast("int") + 1, F.length(written))),
     )
-    joined = docs.join(found, docs[key].eqNullSafe(found["_key"]), "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text))).select(docs.columns)
+    same = docs[key].eqNullSafe(F.col("pii.whose.key")) & (F.xxhash64(written) == F.col("pii.whose.text_hash"))
+    cleaned = F.when(F.col("pii.spans").isNotNull(), masked).otherwise(written).alias(text)
+    return docs.join(found, same, "left").select(*[cleaned if c == text else docs[c] for c in docs.columns])

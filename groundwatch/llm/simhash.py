@@ -156,7 +156,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: s
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest key, once."""
-    groups = near_duplicates(docs, shingle, distance, key, text)
-    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key])
+    """One document of each group of near duplicates: the one with the smallest key, once.
+
+    Rows take part by their key and text together, so those with a null or repeated key
+    are only dropped for a text near theirs.  A null key counts as the largest.
+    """
+    own = F.xxhash64(key, text)
+    rows = docs.select(own.alias("own"), F.col(key).alias("key"), F.col(text).alias("text"))
+    groups = near_duplicates(rows, shingle, distance, "own", "text").distinct()
+    ranked = F.struct(F.col("key").isNull().alias("unknown"), "key", "own")
+    first = rows.select("own", "key").distinct().join(groups, "own").groupBy("component_id").agg(F.min(ranked)["own"].alias("own"))
+    chosen = docs.select(F.struct(*docs.columns).alias("row"), own.alias("own")).join(first, "own", "left_semi")
+    return chosen.dropDuplicates(["own"]).select("row.*")

@@ -55,3 +55,11 @@ def test_reliability_follows_agreement():
     votes = {(1, 1, 1): 40.0, (0, 0, None): 50.0, (1, 0, 1): 5.0, (0, 1, 0): 5.0}
     chance = personal_data.estimate_reliability(votes)
     assert chance[1, 1, 1] > 0.9 and chance[0, 0, None] < 0.1
+
+
+def test_masking_with_null_and_repeated_keys(spark):
+    rows = [(None, "hello to everyone here, write bob@example.org", 1), (None, "ann@example.org", 2), (None, None, 3), (4, "eve@example.org wrote", 4), (4, "nothing", 5)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans int").withColumns({"_key": F.lit(1), "found": F.lit(2)})
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert {r._spans: r.text for r in masked.collect()} == {1: "hello to everyone here, write [EMAIL]", 2: "[EMAIL]", 3: None, 4: "[EMAIL] wrote", 5: "nothing"}

@@ -1,8 +1,10 @@
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from groundwatch.llm import line_quality, repeats
@@ -71,7 +73,7 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     footer, article = line(30), "\n".join(line(20) for _ in range(15))
     rows = [(i, f"{line(60)}\n{footer.upper()} ", "h") for i in range(40)]
     rows += [(100 + i, f"{line(10)}\n{footer}\n{footer}", "h") for i in range(3)]  # little but footer
-    rows += [(200 + i, f"{article}\n{line(20)}", "h") for i in range(60)]  # near copies of one article
+    rows += [(200 + i, article, "h") for i in range(60)]  # copies of one article
     rows += [(300, f"{line(60)}\n{footer}", "other"), (301, None, "h"), (302, "too short", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("kept", F.lit(1))
     got = {r.doc_id: r for r in line_quality.quality_verdicts(docs).collect()}
@@ -82,20 +84,38 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert line_quality.keep_quality(docs.limit(0), Limits()).count() == 0
 
 
-def test_lines_count_for_each_document_however_many_they_share(spark):
-    rng = random.Random(6)
-
-    def words(n):
-        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+def brute_force(rows, limits):
+    """Words that each document loses and its verdict, from sets of distinct texts."""
+    normal = lambda line: " ".join(line.lower().split())
+    carriers = defaultdict(set)
+    hosts = Counter(host for _, _, host in rows)
+    for _, text, host in rows:
+        for line in text.split("\n"):
+            carriers[host, normal(line)].add(normal(text))
+    out = {}
+    for i, text, host in rows:
+        n = len(text.split())
+        lost = sum(len(line.split()) for line in text.split("\n") if len(carriers[host, normal(line)]) > max(limits.line_documents, limits.line_share * hosts[host]))
+        out[i] = lost, n >= limits.words and n - lost >= limits.stay * n
+    return out
 
-    def edited(line):
-        return ["other" if rng.random() < 0.03 else w for w in line]
 
-    menu, article = [words(6) for _ in range(10)], [words(60) for _ in range(4)]
-    pages = [[*menu, words(60)] for _ in range(21)] + [[*menu, words(6)] for _ in range(30)]
-    copies = [[edited(line) for line in article] for _ in range(80)]
-    texts = ["\n".join(map(" ".join, page)) for page in pages + copies]
-    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+@pytest.mark.parametrize("own, stays", [(5, False), (9, False), (15, False), (60, True)])
+def test_pages_of_little_but_shared_lines_are_rejected(spark, own, stays):
+    rng = random.Random(own)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = "\n".join(words(12) for _ in range(10))
+    rows = [(i, f"{menu}\n{words(own)}", "h") for i in range(60)] + [(100 + i, f"{menu}\n{words(own)}", "few") for i in range(20)]
+    rows += [(200 + i, words(80), "h") for i in range(10)] + [(300 + i, rows[0][1], "copies") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: (r.n_removed, r.kept) for r in line_quality.quality_verdicts(docs).collect()}
-    assert all(got[i] == (60, i < 21) for i in range(51))
-    assert all(got[i] == (0, True) for i in range(51, 131))
+    assert got == brute_force(rows, Limits()) and got[0] == (120, stays) and got[100][1] and got[300][1]
+
+
+def test_each_row_has_the_verdict_of_its_own_text(spark):
+    rng = random.Random(8)
+    good = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))
+    rows = [(None, good, "h", 1), (None, "short", "h", 2), (7, "short", None, 3), (7, good + " end", None, 4), (7, good + " end", None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _removed int").withColumn("removed", F.lit("own"))
+    found = line_quality.keep_quality(docs)
+    assert found.columns == docs.columns and sorted(r._removed for r in found.collect()) == [1, 4, 5]

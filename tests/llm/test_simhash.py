@@ -64,3 +64,11 @@ def test_near_duplicates_with_copies_nulls_and_repeats(spark):
     assert got == [(3, 3), (4, 4), (5, 3), (6, 6), (7, 6), (8, 4), (8, 4), (9, 3)]
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 4, 6]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_a_key_of_their_own_are_dropped_for_their_text_only(spark):
+    one, two, three = ("".join(f" {w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    docs = spark.createDataFrame([(None, one, 1), (None, two, 2), (5, two, 3), (5, three, 4), (6, three, 5), (5, three, 6)], "doc_id long, text string, own int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, one), (5, two), (5, three)])
