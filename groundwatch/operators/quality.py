@@ -43,15 +43,17 @@ def missing_profile(df: DataFrame, table_name: str, tokens: bool = False) -> Dat
 def duplicate_profile(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """Two rows: duplicates by business key and by whole row, with their rate.
 
-    One aggregate computes the row count and both distinct counts.  Distinct
-    values are counted over structs, so a null inside a key is a value like any
-    other (nulls equal each other) and arrays compare element by element.
+    Distinct values are counted over structs, so a null inside a key is a value
+    like any other (nulls equal each other) and arrays compare element by element.
+
+    Whole rows can be wide, such as a road with thousands of vertices.  So only a hash
+    of each row is shuffled first, and the rows themselves where hashes meet.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*key)).alias("_by_key"),
-        F.count_distinct(F.struct(*df.columns)).alias("_by_row"),
-    )
+    hashed = df.select(F.struct(*df.columns).alias("_row"), F.xxhash64(*df.columns).alias("_hash"))
+    meeting = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    alike = hashed.join(meeting, "_hash", "left_semi").groupBy("_row").agg((F.count(F.lit(1)) - 1).alias("_again"))
+    again = alike.select(F.coalesce(F.sum("_again"), F.lit(0))).scalar()
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*key)).alias("_by_key")).withColumn("_by_row", F.col("rows") - again)
     pairs = F.array(
         F.struct(F.array(*[F.lit(c) for c in key]).cast("array<string>").alias("key_columns"), F.col("_by_key").alias("_d")),
         F.struct(F.array().cast("array<string>").alias("key_columns"), F.col("_by_row").alias("_d")),
