@@ -12,6 +12,7 @@ is looked for, the whole range of words behind it is skipped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,43 @@ SHARED = 3
 BLOCK = 20_000
 # Words that are scanned at a time; small arrays stay in the processor's cache.
 SCANNED = 2_000
+# Distinct words that a task counts before it hands them on, some 100 MB.
+COUNTED = 1_000_000
+# Latin letters as they are, A-Z in lower case, anything else as a space.
+LETTERS = bytes(b if b >= 0xC0 or chr(b) in "abcdefghijklmnopqrstuvwxyz" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else 32 for b in range(256))
 # Each form is at least twice as common as its variant, so no chain is longer than 2^6 steps.
 DOUBLINGS = 6
 
 
+def latin_words(text: str) -> list[bytes]:
+    """The runs of Latin letters (A-Z, a-z and U+00C0 to U+00FF) of a text in Latin-1, A-Z in lower case."""
+    return text.encode("latin-1", "replace").translate(LETTERS).split()
+
+
+def count_words(docs: DataFrame, text: str = "text", size: int = 6) -> DataFrame:
+    """How often words of at least ``size`` Latin letters occur in whole texts, added up per task.
+
+    Output: ``word`` and ``n``; a word has a row for each task that met it.  Null
+    texts hold no words.
+    """
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        long = {w.decode("latin-1"): n for w, n in counts.items() if len(w) >= size}
+        return pa.RecordBatch.from_arrays([pa.array(long.keys(), pa.string()), pa.array(long.values(), pa.int64())], names=["word", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for value in batch.column(0):
+                counts.update(latin_words(value.as_py() or ""))
+                if len(counts) >= COUNTED:
+                    yield rows(counts)
+                    counts.clear()
+        yield rows(counts)
+
+    return docs.select(text).mapInArrow(counted, "word string, n long")
+
+
 def common_prefixes(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many characters each word of a sorted list shares with the one before it; 0 for the first."""
     shared = np.zeros(len(starts), np.int64)
@@ -141,10 +175,11 @@ def near_words(counted: DataFrame) -> DataFrame:
     return runs.mapInArrow(scanned, "word string, near string, near_n long")
 
 
-def group_variants(words: DataFrame, word: str = "word", least: int = 5, times: int = 5, size: int = 6) -> DataFrame:
+def group_variants(words: DataFrame, word: str = "word", n: str | None = None, least: int = 5, times: int = 5, size: int = 6) -> DataFrame:
     """The words of a corpus, each with the commoner spelling that it is a variant of.
 
-    ``words`` has one row per occurrence.  Words of at least ``size`` characters (six or
+    ``words`` has one row per occurrence, or column ``n`` says for how many a row
+    stands (see ``count_words``).  Words of at least ``size`` characters (six or
     more) with at least ``least`` occurrences count; null and shorter ones do not.  Output:
     ``word``; ``form``, its commonest near word (ties: the smallest), if that is at
     least ``times`` (two or more) as common, else null; ``root``, the end of the chain of
@@ -153,7 +188,8 @@ def group_variants(words: DataFrame, word: str = "word", least: int = 5, times:
     """
     if size < 2 * SHARED or times < 2:
         raise ValueError("size must be 6 or more, and times 2 or more")
-    counted = kept(words.filter(F.length(word) >= size).groupBy(F.col(word).alias("word")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least))
+    occurrences = F.sum(n) if n else F.count(F.lit(1))
+    counted = kept(words.filter(F.length(word) >= size).groupBy(F.col(word).alias("word")).agg(occurrences.alias("n")).filter(F.col("n") >= least))
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near"))
     near = near_words(counted).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     related = -F.col("best.rank") >= times * F.col("n")

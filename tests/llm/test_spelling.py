@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -66,3 +67,19 @@ def test_pairs_within_runs_equal_brute_force():
 
 def test_no_words_give_no_rows(spark):
     assert grouped(spark, []) == {} == grouped(spark, [None, "rareword"])
+
+
+def test_words_of_whole_texts_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "COUNTED", 3)
+    texts = [None, "", "Straße STRASSE strasse-Straße", "中文letters中文Ärzte×÷ ärzte", "long " * 50_000 + "longer", "naïveté\u0000naïveté 9naïveté_"]
+    docs = spark.createDataFrame([(t, 0) for t in texts], "text string, n int")
+    want = Counter()
+    for t in texts:
+        lower = "".join(c.lower() if c.isascii() else c for c in t or "")
+        want.update(w for w in re.findall("[a-z\u00c0-\u00ff]+", lower) if len(w) >= 6)
+    got = Counter()
+    for r in spelling.count_words(docs).collect():
+        got[r.word] += r.n
+    assert got == want
+    rows = spark.createDataFrame([("letters", 3), ("letters", 4), ("lettter", 1)], "word string, n long")
+    assert [(r.word, r.n) for r in spelling.group_variants(rows, n="n").collect()] == [("letters", 7)]
