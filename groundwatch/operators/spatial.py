@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from groundwatch.functions import exact
 from groundwatch.operators.ordering import with_next
 from groundwatch.functions.geodesy import WGS84_A, WGS84_F, ecef, ellipsoid_normal, with_geodesic_distance
+from groundwatch.session import checkpoint_root
 
 # Smallest cube side in metres, so that a radius of 0 still buckets points.
 MIN_CELL_M = 1.0
@@ -127,6 +128,60 @@ def nearby_pairs(points: DataFrame, distance_m: float = 500.0) -> DataFrame:
     return radius_pairs(points, points, distance_m).select("point_name", "nearby_point", "distance_m")
 
 
+def linking_pairs(points: DataFrame, distance_m: float = 500.0) -> DataFrame:
+    """A few pairs that connect the same groups of points as all pairs within ``distance_m`` do.
+
+    In a dense cluster all pairs grow with the square of its points; these grow with
+    the points.  Cubes of half the distance hold only points within reach of each other,
+    so each point is linked to the first name of its cube.  Two cubes are linked through
+    the point of each that is closest to the other cube's middle.  Where these two are
+    out of reach, the points of one cube within reach of the other's bounds are compared.
+    Output: ``point_name``, ``nearby_point``.
+    """
+    r = float(distance_m)
+    # Points this close count as within reach for any bound.
+    side = max(r, BOUND_TOLERANCE_M) / 2
+    checkpoint_root(points.sparkSession)
+    cell = F.struct(*[F.floor(F.col(f"_{k}") / F.lit(side)).alias(k) for k in "xyz"])
+    place = F.struct(*[F.col(f"_{k}").alias(k) for k in ("x", "y", "z", "nx", "ny", "nz")])
+    placed = with_ecef(points.select("point_name", "x_coord", "y_coord")).select("point_name", cell.alias("cell"), place.alias("at")).checkpoint()
+    bounds = [f(f"at.{k}").alias(f"{name}_{k}") for name, f in (("low", F.min), ("high", F.max)) for k in "xyz"]
+    cells = placed.groupBy("cell").agg(F.min("point_name").alias("name"), F.struct(*bounds).alias("box"))
+
+    offsets = [o for o in itertools.product((-2, -1, 0, 1, 2), repeat=3) if any(o)]
+    around = F.explode(F.array(*[F.struct(*[(F.col(f"cell.{k}") + d).alias(k) for k, d in zip("xyz", o)]) for o in offsets]))
+    others = cells.select(F.col("cell").alias("other"), F.col("name").alias("other_name"), F.col("box").alias("other_box"))
+    gaps = [F.greatest(F.lit(0.0), F.col(f"box.low_{k}") - F.col(f"other_box.high_{k}"), F.col(f"other_box.low_{k}") - F.col(f"box.high_{k}")) for k in "xyz"]
+    met = cells.select("*", around.alias("other")).join(others, "other").filter(sum(g * g for g in gaps) <= r * r)
+
+    facing = placed.join(met.select("cell", "other", "other_box"), "cell")
+    off_middle = [F.col(f"at.{k}") - (F.col(f"other_box.low_{k}") + F.col(f"other_box.high_{k}")) / 2 for k in "xyz"]
+    closest = facing.groupBy("cell", "other").agg(F.min_by("at", sum(d * d for d in off_middle)).alias("at"))
+    back = closest.select(F.col("cell").alias("other"), F.col("other").alias("cell"), F.col("at").alias("to"))
+    once = met.filter(F.col("cell") < F.col("other")).select("cell", "other", "name", "other_name")
+    tried = _reached(once.join(closest, ["cell", "other"]).join(back, ["cell", "other"]), r).checkpoint()
+
+    left = tried.filter(~F.col("reached")).select("cell", "other", "name", "other_name")
+    beyond = [F.greatest(F.lit(0.0), F.col(f"other_box.low_{k}") - F.col(f"at.{k}"), F.col(f"at.{k}") - F.col(f"other_box.high_{k}")) for k in "xyz"]
+    near = facing.filter(sum(b * b for b in beyond) <= r * r).select("cell", "other", "at")
+    from_other = near.select(F.col("cell").alias("other"), F.col("other").alias("cell"), F.col("at").alias("to"))
+    compared = _reached(left.join(near, ["cell", "other"]).join(from_other, ["cell", "other"]), r)
+
+    cubes = tried.unionByName(compared).filter("reached").select(F.col("name").alias("point_name"), F.col("other_name").alias("nearby_point")).distinct()
+    own = placed.join(cells.select("cell", F.col("name").alias("nearby_point")), "cell").filter("point_name != nearby_point")
+    return own.select("point_name", "nearby_point").unionByName(cubes)
+
+
+def _reached(pairs: DataFrame, r: float) -> DataFrame:
+    """``pairs`` with ``reached``: whether places ``at`` and ``to`` are within ``r`` metres."""
+    columns = [c for c in pairs.columns if c not in ("at", "to")]
+    if chord_decides(r):
+        chord = [F.col(f"at.{k}") - F.col(f"to.{k}") for k in "xyz"]
+        return pairs.select(*columns, (sum(c * c for c in chord) <= r * r).alias("reached"))
+    places = [F.col(f"{end}.{k}").alias(f"{end}_{k}") for end in ("at", "to") for k in ("x", "y", "z", "nx", "ny", "nz")]
+    return with_geodesic_distance(pairs.select(*columns, *places), "at_", "to_").select(*columns, (F.col("distance_m") <= r).alias("reached"))
+
+
 def nearby_points(points: DataFrame, point_name: str = "GNSS-01", distance_m: float = 500.0) -> DataFrame:
     """Other points within ``distance_m`` of one named point, nearest first (2-decimal metres)."""
     anchor = points.filter(F.col("point_name") == F.lit(point_name))

@@ -17,7 +17,7 @@ def raised_points(levels: DataFrame, raised=RAISED) -> DataFrame:
 
 
 def risk_zones(levels: DataFrame, pairs: DataFrame, raised=RAISED) -> DataFrame:
-    """Zones of raised-risk points: connected sets linked by pairs within the search radius.
+    """Zones of raised-risk points: connected sets linked by ``pairs`` (see ``spatial.linking_pairs``).
 
     ``zone_id`` is the smallest point name of the zone and ``zone_size`` its
     number of points; links through low-risk points do not count.

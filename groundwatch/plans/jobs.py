@@ -227,8 +227,8 @@ def risk_zones(spark: SparkSession, tables_dir: str, distance_m: float = 500.0)
     points = read_table(spark, tables_dir, POINTS)
     checkpoint_root(spark)
     levels = _levels(spark, tables_dir).checkpoint()
-    # Links through low-risk points do not count, so pairs are searched among raised points only.
-    pairs = spatial.nearby_pairs(points.join(zones.raised_points(levels), "point_name", "left_semi"), distance_m)
+    # Links through low-risk points do not count, so links are searched among raised points only.
+    pairs = spatial.linking_pairs(points.join(zones.raised_points(levels), "point_name", "left_semi"), distance_m)
     return zones.risk_zones(levels, pairs)
 
 

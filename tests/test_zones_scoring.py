@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
 from groundwatch.operators import scoring, spatial, zones
@@ -50,6 +53,26 @@ def test_risk_zones_match_union_find(spark, tables, request):
     assert got == want
 
 
+@pytest.mark.parametrize("distance_m", [0.0, 40.0, 500.0, 12_000.0])
+def test_few_links_connect_what_all_pairs_connect(spark, distance_m):
+    # Made-up places: a dense cluster, pairs of loose clusters about the distance apart, and copies of one place.
+    rng = random.Random(5)
+    degree = 111_000.0
+    places = [(104.0 + rng.gauss(0, 60) / degree, 30.0 + rng.gauss(0, 60) / degree) for _ in range(300)]
+    for i in range(60):
+        x, y = 104.2 + i % 8 * 0.3, 30.1 + i // 8 * 0.3
+        turn = rng.uniform(0, 2 * math.pi)
+        for step in (0, rng.uniform(0.8, 1.3) * distance_m / degree):
+            places += [(x + step * math.cos(turn) + rng.gauss(0, 0.05) * distance_m / degree, y + step * math.sin(turn)) for _ in range(3)]
+    places += [(104.1, 30.05)] * 5 + [(None, 30.0), (104.0, None)]
+    points = spark.createDataFrame([(f"P{i:04d}", *place) for i, place in enumerate(places)], "point_name string, x_coord double, y_coord double")
+    names = [f"P{i:04d}" for i in range(len(places))]
+    links, pairs = ([(r.point_name, r.nearby_point) for r in f(points, distance_m).collect()] for f in (spatial.linking_pairs, spatial.nearby_pairs))
+    assert _union_find(names, links) == _union_find(names, pairs)
+    if distance_m == 500.0:
+        assert len(links) < 5 * len(places) < len(pairs) / 20
+
+
 def test_learned_scores_beat_chance_on_held_out_points(spark, tables_medium):
     from groundwatch.sources.tables import read_table as rt
 
