@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from groundwatch.llm import licenses, secrets
 
 
@@ -67,6 +69,7 @@ def test_held_out_findings_and_texts(spark):
     texts = [None, "", f'é token = "{key}" and commit {key}', "a" * 100_000]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
     assert [(r.doc_id, r.start, r.end) for r in secrets.find_secrets(docs, forest).collect()] == [(2, 11, 51)]
+    assert secrets.find_secrets(docs.limit(0), forest).count() == 0
     # Made-up settings: the name and the equals sign are no part of the secret.
     names = ["API_KEY=", "export AWS_S3_SECRET_KEY_2=", "https://example.org/?token=", 'SECRET_KEY_NUMBER_1="', "password: "]
     values = [key, "Zm9vYmFyMTIzNDU2Nzg5MGFiY2Q=", "c2VjcmV0MTIzNA=="]
@@ -75,3 +78,36 @@ def test_held_out_findings_and_texts(spark):
     found = secrets.find_secrets(docs, forest, threshold=-1.0).orderBy("doc_id").collect()
     assert [(r.start, r.candidate) for r in found] == [(len(name), value) for name, value in texts]
     assert all(r.probability > 0.5 for r in found if r.candidate == key)
+
+
+# Made-up credentials, each in the middle of a made-up line.
+CREDENTIALS = [
+    ('x = "', "Zq8Lm2Xv9Rt4Kp7Wn3Bc6Yd1", '"'),
+    ("please use ", "ghp_Rk29fLq8ZxVb3Nm7TyWc5HjDp1Sa", " for now"),
+    ("postgres://app:", "tr0ub4dor", "@db-1.example:5432/x"),
+    ('password = "', "kV!9x#Lq2", '"'),
+    ("password: ", "meadow7Kq2z", "\n"),
+]
+# Made-up lines without any.
+PLAIN = [
+    "auth.js  9bb1de03e73d3625a35d35253c03ae35\n",
+    "write to robert1234@example.org now",
+    "Great!!! a covid-19 test in the B2B-market on 2024-11-26, see version v1.2.3 and ORDERS$$$",
+    None,
+    "",
+]
+
+
+def test_reviewed_findings_teach_what_a_secret_is(spark, tables_medium):
+    reviewed = spark.read.parquet(f"{tables_medium}/secret_findings.parquet").withColumnsRenamed({"text_before": "before", "text_after": "after"})
+    held_out = F.pmod(F.xxhash64("candidate"), F.lit(4)) == 0
+    model = secrets.train_forest(reviewed.filter(~held_out))
+    unseen = secrets.score_findings(reviewed.filter(held_out & F.col("is_secret").isNotNull()), model).collect()
+    found = [r for r in unseen if r.probability > 0.5]
+    right = sum(r.is_secret for r in found)
+    assert right >= 0.9 * len(found) and right >= 0.9 * sum(r.is_secret for r in unseen)
+    docs = spark.createDataFrame([(i, "".join(c), "src/a") for i, c in enumerate(CREDENTIALS)] + [(-1 - i, t, None) for i, t in enumerate(PLAIN)], "doc_id long, text string, source string")
+    assert {(r.doc_id, r.candidate) for r in secrets.find_secrets(docs, model).collect()} == {(i, c[1]) for i, c in enumerate(CREDENTIALS)}
+    # Without labelled findings there is nothing to learn, and nothing is found.
+    nothing = secrets.train_forest(reviewed.limit(0))
+    assert secrets.find_secrets(docs, nothing).count() == 0
