@@ -67,7 +67,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans of personal data in each document, counted by kind and written out."""
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
     fixed = F.filter("found", lambda s: s["fixed"])
-    counts = [F.size(F.filter(fixed, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    # Spark passes a filter's second parameter the place in the array, so the kind is no parameter.
+    counts = [F.size(F.filter(fixed, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.written_spans(fixed), 256).alias("base_sha256"), pii.written_spans(F.col("found")).alias("spans"))
 
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from groundwatch.llm import personal_data
+from groundwatch.llm import personal_data, queries
 
 # All made up for the test.
 TEXTS = [
@@ -42,6 +42,14 @@ def test_fixed_spans_match_plain_python(spark):
     assert got == sorted([(i, expected(t)) for i, t in enumerate(TEXTS)] * 2)
 
 
+def test_counts_by_kind_match_plain_python(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    kinds = {i: [s.split(":")[0] for s in expected(t).split(",")] for i, t in enumerate(TEXTS)}
+    assert got == {i: tuple(map(k.count, personal_data.KINDS)) for i, k in kinds.items()}
+
+
 def test_masking_leaves_the_rest(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, kind string")
     got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
