@@ -56,6 +56,11 @@ def test_each_cell_is_parsed_once(spark, tables_small, name, trimmed):
     assert plan.count("regexp_replace(") <= scans * (trimmed + 1)
 
 
+def test_each_day_is_sorted_once_by_value_and_once_by_distance(spark, tables_small):
+    plan = jobs.daily_gauge_series(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sort_array(") == 2 * plan.count("FileScan")
+
+
 def test_scans_prune_columns_and_push_filters(spark, tables_small):
     plan = _plan(jobs.settlement_trend(spark, tables_small))
     assert "PushedFilters: [IsNotNull(point_name), EqualTo(point_name,GNSS-01)]" in plan
