@@ -1,16 +1,17 @@
 """Which tokens of two tokenizers stand for the same characters, over whole documents.
 
-Each text is encoded whole by both.  Where tokens of both end and both go on with a
-token that starts with a space, the text is cut into windows.  A window is known by its
-ids of both sides, and windows repeat as words do, so each one is aligned once per task.
+Tokens of both sides end before a space that a visible character follows, so a text is
+cut there.  Its words repeat, and each one is encoded and aligned once per task.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,69 +22,48 @@ from groundwatch.llm.tokens import token_encoder
 from groundwatch.llm.word_table import ROWS, token_pieces
 from groundwatch.session import run_folder
 
-# Words and windows that are remembered per Python worker, some 100 MB.
-REMEMBERED = 300_000
+# Words that are remembered per Python worker, some 200 MB; longer ones are aligned anew.
+REMEMBERED = 400_000
+REMEMBERED_LENGTH = 100
 # Pairs whose counts are sent to every task, some 100 MB; more are joined by a shuffle.
 SENT_PAIRS = 4_000_000
-# Marks the second tokenizer's ids in the key of a window.
+# Marks the second tokenizer's ids.
 SECOND = 1 << 31
+# Between words: a space after anything but a space, before a visible character.
+BETWEEN = re.compile(r"(?<! ) (?=\S)")
+# Where a word's letters end, as in "word," or in the last word of a line.
+LETTERS_END = re.compile(r"(?<=[A-Za-z])(?=[^\w])")
 
 
-class Windows(dict):
-    """Alignment of a window by its ids: its groups as text, and its linked id pairs.
+class Aligned(NamedTuple):
+    """Numbers of tokens of both sides, the groups as text, and the linked id pairs as 64-bit numbers.
 
     A group is what lies between two places where tokens of both sides end.
     """
 
-    def __init__(self, first_sizes: list[int], second_sizes: list[int]):
-        super().__init__()
-        self.sizes = first_sizes, second_sizes
-
-    def __missing__(self, window: bytes) -> tuple[str, bytes]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = array("I", window).tolist()
-        first = [x for x in ids if x < SECOND]
-        second = [x - SECOND for x in ids[len(first) :]]
-        first_sizes, second_sizes = self.sizes
-        groups, links = [], array("q")
-        others = iter(second)
-        a, b, ahead = [], [], 0
-        for x in first:
-            a.append(x)
-            ahead += first_sizes[x]
-            while ahead > 0:
-                b.append(y := next(others))
-                ahead -= second_sizes[y]
-            if ahead == 0:
-                groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-                links.extend([x << 32 | y for x in a for y in b])
-                a, b = [], []
-        found = self[window] = ";".join(groups), links.tobytes()
-        return found
+    n_first: int
+    n_second: int
+    groups: str
+    links: bytes
 
 
-class PieceWords(dict):
-    """Ids of a SentencePiece model for a word that follows a space, marked as the second side's."""
+class PieceWords:
+    """Ids of a SentencePiece model for words that follow a space, marked as the second side's."""
 
     def __init__(self, model):
-        super().__init__()
         self.model = model
         written = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(written)]
         # Without such pieces no token spans the border before a space.
         self.apart = not any("▁" in p.lstrip("▁") for p in written)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = array("I", [i | SECOND for i in self.model.encode(word)]).tobytes()
-        return ids
+        # Without such pieces no token spans the end of a word's letters.
+        self.letters_apart = not any(LETTERS_END.search(p) for i, p in enumerate(written) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a space and the text."""
         words = text.split(" ")
-        return b"".join(map(self.__getitem__, words if self.apart and "" not in words else [text]))
+        parts = words if self.apart and "" not in words else [text]
+        return array("I", [i | SECOND for part in parts for i in self.model.encode(part)]).tobytes()
 
 
 class Aligner:
@@ -92,35 +72,64 @@ class Aligner:
     def __init__(self, ranks: str, model: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.first = token_encoder(ranks).ordinary
+        self.first = token_encoder(ranks).whole
         self.second = PieceWords(SentencePieceProcessor(model_file=model))
-        pieces = token_pieces(ranks).to_pylist(), self.second.pieces
-        self.sizes = [np.array(list(map(len, p)), np.int32) for p in pieces]
-        self.spaced = [np.array([x.startswith(b" ") for x in p]) for p in pieces]
-        self.windows = Windows(*(s.tolist() for s in self.sizes))
+        self.first_sizes = list(map(len, token_pieces(ranks).to_pylist()))
+        self.pieces = self.second.pieces
+        self.remembered = lru_cache(REMEMBERED)(self.word)
+        self.remembered_end = lru_cache(REMEMBERED // 4)(self.word_end)
+
+    def align(self, first: list[int], second: list[int], text: str) -> Aligned | None:
+        """The alignment of both sides' ids, or None if they are not what the text is."""
+        sizes, pieces = self.first_sizes, self.pieces
+        written = text.encode()
+        if b"".join([pieces[y] for y in second]) != written or sum([sizes[x] for x in first]) != len(written):
+            return None
+        groups, links = [], []
+        others = iter(second)
+        a, b, ahead = [], [], 0
+        for x in first:
+            a.append(x)
+            ahead += sizes[x]
+            while ahead > 0:
+                b.append(y := next(others))
+                ahead -= len(pieces[y])
+            if ahead == 0:
+                if len(a) == len(b) == 1:
+                    groups.append(f"{x}|{y}")
+                    links.append(x << 32 | y)
+                else:
+                    groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+                    links += [x << 32 | y for x in a for y in b]
+                a, b = [], []
+        return Aligned(len(first), len(second), ";".join(groups), array("q", links).tobytes())
+
+    def word(self, word: str) -> Aligned | None:
+        """The alignment of a space and the word."""
+        end = LETTERS_END.search(word) if self.second.letters_apart else None
+        if end:
+            letters, rest = self.remembered(word[: end.start()]), self.remembered_end(word[end.start() :])
+            return letters and rest and Aligned(letters[0] + rest[0], letters[1] + rest[1], f"{letters[2]};{rest[2]}", letters[3] + rest[3])
+        return self.align(self.first(" " + word), self.second.model.encode(word), " " + word)
+
+    def word_end(self, end: str) -> Aligned | None:
+        """The alignment of what follows the letters of a word."""
+        model = self.second.model
+        return self.align(self.first(end), model.encode("a" + end)[len(model.encode("a")) :], end)
 
     def __call__(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """The number of tokens of each side, the groups as text, and the linked pairs of all groups."""
         nothing = 0, 0, "", np.empty(0, np.int64)
         if not text:
             return nothing
-        whole = " " + text
-        ids, others = self.first(whole), self.second.encode(text)
-        whole = whole.encode()
-        first, second = np.frombuffer(ids, np.uint32), np.frombuffer(others, np.uint32) - np.uint32(SECOND)
-        ends = np.cumsum(self.sizes[0][first])
-        if ends[-1] != len(whole) or b"".join(map(self.second.pieces.__getitem__, second.tolist())) != whole:
+        start, *words = BETWEEN.split(" " + text) if self.second.apart else [" " + text]
+        if start:
+            words.insert(0, start[1:])
+        found = [self.remembered(w) if len(w) <= REMEMBERED_LENGTH else self.word(w) for w in words]
+        if None in found:
             return nothing
-        place = np.full(len(whole) + 1, -1, np.int32)
-        place[np.cumsum(self.sizes[1][second])] = np.arange(len(second))
-        met = place[ends]
-        last = np.flatnonzero((met[:-1] >= 0) & self.spaced[0][first[1:]])
-        last = last[self.spaced[1][second[met[last] + 1]]]
-        a = [0, *(4 * last + 4).tolist(), 4 * len(first)]
-        b = [0, *(4 * met[last] + 4).tolist(), 4 * len(second)]
-        windows = [ids[i:j] + others[k:m] for i, j, k, m in zip(a, a[1:], b, b[1:])]
-        groups, links = zip(*map(self.windows.__getitem__, windows))
-        return len(first), len(second), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        first, second, groups, links = zip(*found)
+        return sum(first), sum(second), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)

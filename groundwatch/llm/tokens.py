@@ -45,7 +45,8 @@ class TokenEncoder:
     No token spans the border before a space that is followed by a visible
     character, so a text is cut there and its words are encoded apart.  The added
     tokens of the tokenizer file (``.json``) beside it, such as the end of a text,
-    are single ids wherever they stand in a text.
+    are single ids wherever they stand in a text.  ``whole`` lists the ids of ordinary
+    text without remembering its words.
     """
 
     def __init__(self, path: str):
@@ -53,7 +54,7 @@ class TokenEncoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._ordinary = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words = _Words(self._whole)
         added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
         self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
@@ -61,7 +62,7 @@ class TokenEncoder:
         self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
 
     def _whole(self, text: str) -> bytes:
-        return array("I", self._ordinary(text)).tobytes()
+        return array("I", self.whole(text)).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers."""
