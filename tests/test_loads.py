@@ -291,6 +291,22 @@ def test_backfill_equals_loading_the_files_one_by_one(spark):
     assert {r.batch_id for r in spark.read.json(f"{work}/r2/{reports}").collect()} == {k[1] for k, v in expected.items() if k[0] == "readings" and v[0] == "loaded"}
 
 
+def test_backfill_reads_files_that_lie_beside_each_other(spark):
+    work = tempfile.mkdtemp(prefix="backfill-")
+    cells = ["point_name", "chainage", "x_coord", "y_coord", "h_initial", "point_type"]
+    write_csv(spark.createDataFrame([("A", "K0+1", "108.5", "36.1", "1", "p")], ", ".join(f"{c} string" for c in cells)).coalesce(1), f"{work}/points")
+    os.makedirs(f"{work}/readings/2024")
+    header = "remark,obs_date,point_name,period,settlement_rate,cumulative_settlement\n"
+    files = {"delivery=20-1.csv": '"two\nlines, late",2024-01-01,A,1,2,3\n', "2024/delivery=-10-2.csv": "early,2024-01-01,A,1,1,1\nsecond,2024-01-01,A,1,5,5\n", "delivery=30-3.csv": ""}
+    for name, lines in files.items():
+        with open(f"{work}/readings/{name}", "w", encoding="utf-8") as file:
+            file.write(header + lines)
+    store = TableStore(spark, f"{work}/tables")
+    log = loads.backfill(store, work, RUN, f"{work}/reports").collect()
+    assert {tuple(r) for r in log} == {("points", 0, "loaded", 1, 1, 0), ("readings", 1, "loaded", 1, 0, 1), ("readings", 2, "loaded", 1, 1, 0)}
+    assert [(r.remark, r.cumulative_settlement) for r in store.read(HISTORY).collect()] == [("two\nlines, late", 3.0)]
+
+
 def test_full_run_loaded_path_writes_everything(spark):
     from groundwatch.plans import reports
 
